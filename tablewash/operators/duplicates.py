@@ -127,19 +127,19 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] | None = None,
     """Per group of rows equal on ``keys``: its rows (``n_rows``) and distinct rows.
 
     ``n_distinct`` counts the group's rows that are distinct on all columns under
-    the same comparison.  Keys come back as the group's code-point-smallest values.
+    the same comparison.  Each key comes back as the code-point-smallest value
+    found in the group.  Both aggregations are partial, so copies collapse
+    before any shuffle.
     """
     keys = _keys(df, keys)
     cols = list(df.columns)
     full, fnames = keyed(df, cols, collation, prefix="_dc_f")
-    # One row per distinct full row, with its copy count (partial aggregation first).
-    rows = full.groupBy(*fnames).agg(
-        F.min(F.struct(*[F.col(_q(c)) for c in keys])).alias("_dc_rep"),
-        F.count(F.lit(1)).alias("_dc_n"))
-    rows = rows.select(*[F.col(f"_dc_rep.{_q(k)}").alias(k) for k in keys], "_dc_n")
+    # One row per distinct full row, with its copy count.
+    rows = full.groupBy(*fnames).agg(*[F.min(_q(k)).alias(k) for k in keys],
+                                     F.count(F.lit(1)).alias("_dc_n"))
     kdf, knames = keyed(rows, keys, collation, prefix="_dc_k")
     return kdf.groupBy(*knames).agg(
-        F.min(F.struct(*[F.col(_q(k)) for k in keys])).alias("_dc_rep"),
+        *[F.min(_q(k)).alias(k) for k in keys],
         F.sum("_dc_n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-    ).select(*[F.col(f"_dc_rep.{_q(k)}").alias(k) for k in keys], "n_rows", "n_distinct")
+    ).select(*[_q(k) for k in keys], "n_rows", "n_distinct")
