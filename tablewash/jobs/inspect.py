@@ -154,7 +154,7 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profile_nulls(read_layoffs(spark, data_dir))
 
 
-def _profile_sql(table: str) -> str:
+def profile_sql(table: str) -> str:
     parts = []
     for c, blank in [("company", True), ("location", True), ("industry", True), ("total_laid_off", False),
                      ("percentage_laid_off", True), ("date", True), ("stage", True), ("country", True),
@@ -166,7 +166,7 @@ def _profile_sql(table: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-NULL_PROFILE_SQL = _profile_sql("layoffs")
+NULL_PROFILE_SQL = profile_sql("layoffs")
 
 
 def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:

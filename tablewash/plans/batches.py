@@ -100,12 +100,38 @@ def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
         previous, new_version = spark.read.parquet(f"{committed[1]}/distinct"), committed[0] + 1
     # A fresh folder per attempt: an attempt that never committed is left alone.
     out = f"{state_dir}/v{new_version}-{uuid.uuid4().hex}"
-    distinct = drop_duplicate_rows(previous.unionByName(report_columns(pending)), collation=collation)
-    distinct.write.mode("errorifexists").parquet(f"{out}/distinct")
-    distinct = spark.read.parquet(f"{out}/distinct")
-    cleaning.clean_layoffs(distinct, collation=collation).write.mode("errorifexists").parquet(f"{out}/cleaned")
+    _write_version(report_columns(pending), previous, out, collation)
     # Commit: one append names the version, its folder and the batches it holds.
     marker = spark.createDataFrame([(None, new_version, out)], _LOG_SCHEMA)
     merged = spark.createDataFrame([(int(b), new_version, out) for b in pending_ids], _LOG_SCHEMA)
     merged.unionByName(marker).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
     return merged_table(spark, state_dir)
+
+
+def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | None = CI_AI) -> DataFrame:
+    """Merge one micro-batch of report rows into the cleaned table under ``state_dir``.
+
+    An epoch that is already committed (replayed after a restart) changes nothing.
+    """
+    spark = rows.sparkSession
+    log = _log(spark, state_dir)
+    if log.filter(F.col("batch_id") == F.lit(-1 - epoch)).limit(1).count():
+        return merged_table(spark, state_dir)
+    committed = merged_version(spark, state_dir)
+    new_version = 0 if committed is None else committed[0] + 1
+    out = f"{state_dir}/v{new_version}-{uuid.uuid4().hex}"
+    previous = None if committed is None else spark.read.parquet(f"{committed[1]}/distinct")
+    _write_version(report_columns(rows), previous, out, collation)
+    # Epochs are logged under negative ids, apart from delivery batch ids.
+    spark.createDataFrame([(-1 - epoch, new_version, out), (None, new_version, out)], _LOG_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+    return merged_table(spark, state_dir)
+
+
+def _write_version(new_rows: DataFrame, previous: DataFrame | None, out: str,
+                   collation: str | None) -> None:
+    spark = new_rows.sparkSession
+    received = new_rows if previous is None else previous.unionByName(new_rows)
+    drop_duplicate_rows(received, collation=collation).write.mode("errorifexists").parquet(f"{out}/distinct")
+    distinct = spark.read.parquet(f"{out}/distinct")
+    cleaning.clean_layoffs(distinct, collation=collation).write.mode("errorifexists").parquet(f"{out}/cleaned")
