@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
 from tablewash.plans import analysis, cleaning, reports
 from tablewash.sources import tables
@@ -27,7 +28,14 @@ def checked_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reports as a lazy plan (nothing written)."""
-    return cleaning.clean_layoffs(checked_layoffs(spark, data_dir))
+    return _cleaned(spark, data_dir)[0]
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
+    """The cleaned plan and the key collation resolved on the raw values it derives from."""
+    raw = checked_layoffs(spark, data_dir)
+    coll = resolve_collation(raw)
+    return cleaning.clean_layoffs(raw, collation=coll), coll
 
 
 def clean_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +64,28 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the defects the cleaning should have removed, over its result."""
-    return reports.validate_clean(cleaned_layoffs(spark, data_dir).checkpoint())
+    cleaned, coll = _cleaned(spark, data_dir)
+    return reports.validate_clean(cleaned.checkpoint(), collation=coll)
 
 
 def apply_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawn reports removed from the raw table, then the rest cleaned and written."""
-    kept = delete_matching(checked_layoffs(spark, data_dir), read_retractions(spark, data_dir),
-                           RETRACTION_KEY)
-    return tables.write_table(cleaning.clean_layoffs(kept), f"{run_dir(spark, 'apply_retractions')}/cleaned")
+    raw, retractions = checked_layoffs(spark, data_dir), read_retractions(spark, data_dir)
+    coll = resolve_collation(raw)
+    if coll != resolve_collation(retractions, RETRACTION_KEY):
+        coll = CI_AI
+    kept = delete_matching(raw, retractions, RETRACTION_KEY, collation=coll)
+    return tables.write_table(cleaning.clean_layoffs(kept, collation=coll),
+                              f"{run_dir(spark, 'apply_retractions')}/cleaned")
 
 
 def retraction_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct retraction: how many retraction rows and how many reports it matches."""
-    return reports.retraction_match_counts(read_layoffs(spark, data_dir), read_retractions(spark, data_dir),
-                                           RETRACTION_KEY)
+    raw, retractions = read_layoffs(spark, data_dir), read_retractions(spark, data_dir)
+    coll = resolve_collation(raw, RETRACTION_KEY)
+    if coll != resolve_collation(retractions, RETRACTION_KEY):
+        coll = CI_AI
+    return reports.retraction_match_counts(raw, retractions, RETRACTION_KEY, collation=coll)
 
 
 def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +104,14 @@ def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def laid_off_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per company over the cleaned table."""
-    return analysis.laid_off_by_company(cleaned_layoffs(spark, data_dir))
+    cleaned, coll = _cleaned(spark, data_dir)
+    return analysis.laid_off_by_company(cleaned, collation=coll)
 
 
 def laid_off_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per country and year over the cleaned table."""
-    return analysis.laid_off_by_country_year(cleaned_layoffs(spark, data_dir))
+    cleaned, coll = _cleaned(spark, data_dir)
+    return analysis.laid_off_by_country_year(cleaned, collation=coll)
 
 
 def monthly_rolling_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +121,8 @@ def monthly_rolling_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies in the top five ranks of people laid off, per year."""
-    return analysis.top_companies_per_year(cleaned_layoffs(spark, data_dir))
+    cleaned, coll = _cleaned(spark, data_dir)
+    return analysis.top_companies_per_year(cleaned, collation=coll)
 
 
 # --- DuckDB statements of the same results -------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import starts_with, strip_trailing
+from tablewash.functions.text import CI_AI, resolve_collation, starts_with, strip_trailing
 from tablewash.operators import columns as cols
 from tablewash.operators import missing, rows, standardize
 from tablewash.sources.layoffs import (
@@ -34,8 +34,9 @@ BLANK_INDUSTRY_TO_NULL_SQL = "SELECT * REPLACE (nullif(industry, '') AS industry
 
 def fill_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing industries filled from another report of the same company."""
-    df = missing.blank_to_null(read_layoffs(spark, data_dir), ["industry"])
-    return missing.fill_from_peers(df, "industry", ["company"])
+    raw = read_layoffs(spark, data_dir)
+    coll = resolve_collation(raw, ["company"])
+    return missing.fill_from_peers(missing.blank_to_null(raw, ["industry"]), "industry", ["company"], coll)
 
 
 def _fill_sql(source: str) -> str:
@@ -206,8 +207,11 @@ WITHOUT_STAGE_AND_FUNDS_SQL = "SELECT * EXCLUDE (stage, funds_raised_millions) F
 
 def delete_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports left after deleting those a retraction names."""
-    return rows.delete_matching(read_layoffs(spark, data_dir), read_retractions(spark, data_dir),
-                                RETRACTION_KEY)
+    raw, retractions = read_layoffs(spark, data_dir), read_retractions(spark, data_dir)
+    coll = resolve_collation(raw, RETRACTION_KEY)
+    if coll != resolve_collation(retractions, RETRACTION_KEY):
+        coll = CI_AI
+    return rows.delete_matching(raw, retractions, RETRACTION_KEY, collation=coll)
 
 
 NOT_RETRACTED_SQL = """

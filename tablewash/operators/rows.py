@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import (
-    CI_AI, equals_any, keyed, resolve_name, starts_with, string_columns, text_key,
+    CI_AI, equals_any, keyed, order_collation, resolve_name, starts_with, string_columns, text_key,
 )
 
 _OPS = {
@@ -124,7 +124,7 @@ def sort_rows(df: DataFrame, *cols: str | int, collation: str | None = CI_AI) ->
         name = df.columns[c - 1] if isinstance(c, int) else resolve_name(df, c)
         col = F.col(f"`{name}`")
         if name in strings:
-            order.append(text_key(col, collation).asc_nulls_first())
+            order.append(text_key(col, order_collation(collation)).asc_nulls_first())
         order.append(col.asc_nulls_first())
     return df.orderBy(*order)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tablewash.functions.text import CI_AI, equals_any
+from tablewash.functions.text import CI_AI, equals_any, resolve_collation
 from tablewash.operators.duplicates import drop_duplicate_rows
 from tablewash.operators.missing import blank_to_null, fill_from_peers
 from tablewash.operators.rows import drop_all_null_rows
@@ -51,8 +51,10 @@ def clean_layoffs(df: DataFrame, trim_company: bool = False, strict_dates: bool
 
     ``trim_company`` strips spaces around company names right after duplicate
     removal.  ``strict_dates`` makes unparseable date text an error instead of
-    NULL.
+    NULL.  Under the default collation, keys are computed the fast exact way
+    when the raw values allow it (see ``resolve_collation``).
     """
+    collation = resolve_collation(df, None, collation)
     out = drop_duplicate_rows(df, collation=collation)
     if trim_company:
         out = trim_spaces(out, ["company"])
@@ -91,7 +93,9 @@ def cleaning_step_counts(df: DataFrame, collation: str | None = CI_AI) -> DataFr
     Runs the seven steps once, carrying each step's input value beside its
     output, and counts everything in a single aggregation.
     """
-    d = drop_duplicate_rows(df.select(*REPORT_NAMES), collation=collation)
+    df = df.select(*REPORT_NAMES)
+    collation = resolve_collation(df, None, collation)
+    d = drop_duplicate_rows(df, collation=collation)
     d = d.withColumn("_s2", F.col("industry"))
     d = blank_to_null(d, ["industry"]).withColumn("_s3", F.col("industry"))
     d = fill_from_peers(d, "industry", ["company"], collation).withColumn("_s4", F.col("industry"))

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tablewash.functions.dates import date_format_class, parse_date_text
-from tablewash.functions.text import CI_AI, keyed, resolve_name, strip_spaces, text_key
+from tablewash.functions.text import (
+    CI_AI, keyed, order_collation, resolve_name, strip_spaces, text_key,
+)
+from tablewash.functions.names import name_key
 from tablewash.operators.duplicates import duplicate_counts
 from tablewash.operators.missing import peer_values
+from tablewash.operators.similarity import connected_components, one_edit_links
 from tablewash.plans.cleaning import (
     DATE_PATTERN, country_has_trailing_suffix, crypto_variant,
 )
@@ -40,8 +44,8 @@ def distinct_values(df: DataFrame, col: str, collation: str | None = CI_AI) -> D
     spellings = df.select(F.col(_q(name))).distinct()
     k, kn = keyed(spellings, [name], collation, prefix="_dv")
     out = k.groupBy(*kn).agg(F.min(_q(name)).alias(name))
-    return out.orderBy(*[F.col(n).asc_nulls_first() for n in kn], F.col(_q(name)).asc_nulls_first()) \
-              .select(name)
+    order = text_key(F.col(_q(name)), order_collation(collation))
+    return out.orderBy(order.asc_nulls_first(), F.col(_q(name)).asc_nulls_first()).select(name)
 
 
 def preview_change(df: DataFrame, col: str, change: Column, collation: str | None = CI_AI) -> DataFrame:
@@ -228,3 +232,20 @@ def validate_clean(cleaned: DataFrame, collation: str | None = CI_AI) -> DataFra
              "trailing_period_country": 4, "no_measure": 5, "duplicate_rows": 6}
     out = simple.unionByName(fillable).unionByName(surplus).select("r.*")
     return out.orderBy(F.create_map(*[F.lit(x) for kv in order.items() for x in kv])[F.col("check_name")])
+
+
+def company_name_clusters(df: DataFrame, min_length: int = 8) -> DataFrame:
+    """Company name keys linked into clusters by single edits, for review before merging.
+
+    Keys (see :func:`tablewash.functions.names.name_key`) of at least
+    ``min_length`` characters one insert, delete or replace apart are linked;
+    clusters are connected components.  One row per key in a cluster of two or
+    more: ``name_key``, ``cluster`` (its smallest key) and ``n_rows``.
+    """
+    names = df.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("_n"))
+    keys = names.select(name_key("company").alias("name_key"), "_n") \
+        .groupBy("name_key").agg(F.sum("_n").alias("n_rows")).checkpoint()
+    links = one_edit_links(keys, "name_key", min_length)
+    components = connected_components(links)
+    return (components.join(keys, components["vertex"] == keys["name_key"])
+            .select("name_key", F.col("component").alias("cluster"), F.col("n_rows").cast("bigint")))
