@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
-from tablewash.plans import analysis, cleaning, reports
+from tablewash.plans import analysis, cleaning, predict, reports
 from tablewash.sources import tables
 from tablewash.sources.layoffs import (
     RETRACTION_KEY, read_layoffs, read_retractions, table_path,
@@ -294,3 +294,9 @@ UNION ALL SELECT 'no_measure', count(*) FILTER (
   WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL)::BIGINT FROM c
 UNION ALL SELECT 'duplicate_rows', coalesce(sum(n - 1), 0)::BIGINT FROM g
 """
+
+
+def predict_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reports still lacking an industry, each with a suggested one."""
+    cleaned, coll = _cleaned(spark, data_dir)
+    return predict.predict_missing_industry(cleaned.checkpoint(), collation=coll)

@@ -53,9 +53,21 @@ FROM b LEFT JOIN donor ON lower(strip_accents(b.company)) = donor.ck
 INDUSTRY_FILLED_FROM_PEERS_SQL = _fill_sql(BLANK_INDUSTRY_TO_NULL_SQL)
 
 
-def fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report lacking an industry beside each distinct industry it could take."""
-    return missing.fill_candidates(read_layoffs(spark, data_dir), "industry", ["company"])
+def fill_candidate_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report lacking an industry beside each distinct (donor spelling, industry) it could take."""
+    raw = read_layoffs(spark, data_dir)
+    coll = resolve_collation(raw, ["company"])
+    return missing.fill_candidates(raw, "industry", ["company"], coll)
+
+
+FILL_CANDIDATE_INDUSTRIES_SQL = """
+WITH d AS (
+  SELECT company AS donor_company, industry AS donor_industry, count(*)::BIGINT AS n_donor_rows
+  FROM layoffs WHERE company IS NOT NULL AND industry IS NOT NULL GROUP BY 1, 2)
+SELECT l.*, d.donor_company, d.donor_industry, d.n_donor_rows
+FROM layoffs l JOIN d ON lower(strip_accents(l.company)) = lower(strip_accents(d.donor_company))
+WHERE l.company IS NOT NULL AND (l.industry IS NULL OR l.industry = '')
+"""
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
