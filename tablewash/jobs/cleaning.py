@@ -28,10 +28,10 @@ def checked_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reports as a lazy plan (nothing written)."""
-    return _cleaned(spark, data_dir)[0]
+    return cleaned_with_collation(spark, data_dir)[0]
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
+def cleaned_with_collation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
     """The cleaned plan and the key collation resolved on the raw values it derives from."""
     raw = checked_layoffs(spark, data_dir)
     coll = resolve_collation(raw)
@@ -64,7 +64,7 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the defects the cleaning should have removed, over its result."""
-    cleaned, coll = _cleaned(spark, data_dir)
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
     return reports.validate_clean(cleaned.checkpoint(), collation=coll)
 
 
@@ -104,13 +104,13 @@ def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def laid_off_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per company over the cleaned table."""
-    cleaned, coll = _cleaned(spark, data_dir)
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
     return analysis.laid_off_by_company(cleaned, collation=coll)
 
 
 def laid_off_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per country and year over the cleaned table."""
-    cleaned, coll = _cleaned(spark, data_dir)
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
     return analysis.laid_off_by_country_year(cleaned, collation=coll)
 
 
@@ -121,7 +121,7 @@ def monthly_rolling_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies in the top five ranks of people laid off, per year."""
-    cleaned, coll = _cleaned(spark, data_dir)
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
     return analysis.top_companies_per_year(cleaned, collation=coll)
 
 
@@ -298,5 +298,5 @@ UNION ALL SELECT 'duplicate_rows', coalesce(sum(n - 1), 0)::BIGINT FROM g
 
 def predict_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports still lacking an industry, each with a suggested one."""
-    cleaned, coll = _cleaned(spark, data_dir)
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
     return predict.predict_missing_industry(cleaned.checkpoint(), collation=coll)
