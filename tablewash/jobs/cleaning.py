@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
-from tablewash.plans import analysis, cleaning, predict, reports
+from tablewash.plans import analysis, cleaning, export, predict, reports
 from tablewash.sources import tables
 from tablewash.sources.layoffs import (
     RETRACTION_KEY, read_layoffs, read_retractions, table_path,
@@ -89,17 +89,17 @@ def retraction_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned table as one folder per year of the layoff date.
+    """Write the cleaned table as one folder per year of the layoff date; summarise the folders.
 
-    The export is partitioned by ``year`` (NULL dates get Spark's default
-    partition folder); a rerun replaces the previous export.  Returns one row
-    per folder with the rows written there, read back from the export.
+    The export is written twice to one location, as a scheduled rerun would;
+    readers see only the latest version.  Returns one row per year folder of
+    the export as read back.
     """
-    path = f"{run_dir(spark, 'export_clean_by_year')}/by_year"
-    cleaned = cleaned_layoffs(spark, data_dir).withColumn("year", F.year("date"))
-    cleaned.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
-    back = spark.read.parquet(path)
-    return back.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
+    location = f"{run_dir(spark, 'export_clean_by_year')}/by_year"
+    cleaned = cleaned_layoffs(spark, data_dir)
+    export.export_by_year(cleaned, location)
+    export.export_by_year(cleaned, location)
+    return export.export_summary(export.read_export(spark, location))
 
 
 def laid_off_by_company(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,24 @@ def test_industry_suggestions_beat_the_country_baseline(spark, data_root):
         assert r.n > 0 and r.model_accuracy >= r.baseline_accuracy
     out = cleaning.predict_missing_industry(spark, os.path.join(data_root, "sf0.001"))
     assert out.filter(F.col("predicted_industry").isNull()).count() == 0
+
+
+def test_matcher_merges_rewritten_reports_and_keeps_distinct_events(spark):
+    from tablewash.plans.matching import merge_same_events
+    from tablewash.sources.layoffs import RAW_SCHEMA
+    # Made-up reports: the same event written four ways, many plain copies that teach the model
+    # what agreement looks like, and two different layoffs of one company on one day.
+    same = [("Acme", "Oslo", "Food", 70, "0.10", "3/6/2023", "Seed", "Norway", 5),
+            (" ACME", "oslo", "food", 70, "10%", "2023-03-06", "seed", "Norway.", 5),
+            ("Acmé", "Oslo", "Food", 70, "0.1", "03/06/2023", "Seed", "Norway", 5),
+            ("Acme", "Oslo", "Food", 70, "0.10", "3/6/23", "Seed", "Norway", 5)]
+    other = [("Bolt", "Lima", "Retail", 10, "0.2", "1/2/2023", "Seed", "Peru", 1),
+             ("Bolt", "Pune", "Media", 900, "0.9", "1/2/2023", "Series C", "India", 400)]
+    filler = [(f"Co{i}", "Rome", "Data", i, "0.05", "5/5/2022", "Seed", "Italy", i) for i in range(30)]
+    filler += [(f"Co{i}", "rome", "data", i, "5%", "2022-05-05", "seed", "Italy", i) for i in range(30)]
+    df = spark.createDataFrame(same + other + filler, RAW_SCHEMA)
+    out = merge_same_events(df).collect()
+    assert sum(r.n_reports for r in out) == len(same + other + filler)
+    acme = [r for r in out if r.company.strip().lower().startswith("acm")]
+    assert len(acme) == 1 and acme[0].n_reports == 4
+    assert len([r for r in out if r.company == "Bolt"]) == 2

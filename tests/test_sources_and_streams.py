@@ -185,3 +185,18 @@ def test_merge_is_idempotent_and_order_free(spark, sf_small):
     union = raw.unionByName(batches.select(*REPORT_NAMES))
     assert bag(merged) == bag(clean_layoffs(union))
     assert bag(again) == bag(merged)
+
+
+def test_export_by_year_round_trip_and_rerun(spark, sf_small):
+    from tablewash.plans import export
+    cleaned = clean_layoffs(read_layoffs(spark, sf_small))
+    location = fresh(spark)
+    first = export.export_by_year(cleaned, location)
+    second = export.export_by_year(cleaned, location)
+    assert first != second
+    back = export.read_export(spark, location)
+    assert bag(back.drop("year")) == bag(cleaned)
+    years = {r.year for r in back.select("year").distinct().collect()}
+    assert None in years and len(years) > 2
+    assert back.filter(F.col("date").isNull() != F.col("year").isNull()).count() == 0
+    assert spark.read.parquet(first).count() == cleaned.count()
