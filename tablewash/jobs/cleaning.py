@@ -9,7 +9,6 @@ the same plan.  The SQL constants state the results in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
@@ -18,7 +17,7 @@ from tablewash.sources import tables
 from tablewash.sources.layoffs import (
     RETRACTION_KEY, read_layoffs, read_retractions, table_path,
 )
-from tablewash.sources.workspace import run_dir
+from tablewash.sources.workspace import materialize, run_dir
 
 
 def checked_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the defects the cleaning should have removed, over its result."""
     cleaned, coll = cleaned_with_collation(spark, data_dir)
-    return reports.validate_clean(cleaned.checkpoint(), collation=coll)
+    return reports.validate_clean(materialize(cleaned, "cleaned"), collation=coll)
 
 
 def apply_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,4 +298,4 @@ UNION ALL SELECT 'duplicate_rows', coalesce(sum(n - 1), 0)::BIGINT FROM g
 def predict_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports still lacking an industry, each with a suggested one."""
     cleaned, coll = cleaned_with_collation(spark, data_dir)
-    return predict.predict_missing_industry(cleaned.checkpoint(), collation=coll)
+    return predict.predict_missing_industry(materialize(cleaned, "cleaned"), collation=coll)

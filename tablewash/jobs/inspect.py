@@ -15,7 +15,7 @@ from tablewash.functions.text import strip_trailing
 from tablewash.operators import columns as cols
 from tablewash.operators import rows
 from tablewash.plans import reports
-from tablewash.sources.layoffs import PARTIAL_KEY, read_layoffs, table_path
+from tablewash.sources.layoffs import PARTIAL_KEY, RAW_SCHEMA, read_layoffs, table_path
 from tablewash.sources.tables import scan_table as scan
 
 # The company looked up by the spot check, the fill threshold and the lists used below.
@@ -29,7 +29,6 @@ SPELLING_COLUMNS = ["company", "industry", "country"]
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the raw table, with its declared schema."""
-    from tablewash.sources.layoffs import RAW_SCHEMA
     return scan(spark, table_path(data_dir, "layoffs"), RAW_SCHEMA)
 
 
@@ -232,3 +231,19 @@ FROM pairs GROUP BY ck HAVING count(*) >= 2
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's columns and types against the declared report schema."""
     return reports.validate_schema(spark.read.parquet(table_path(data_dir, "layoffs")))
+
+
+_DECLARED = ", ".join(f"('{f.name}', '{f.dataType.simpleString()}')" for f in RAW_SCHEMA.fields)
+
+RAW_SCHEMA_CHECK_SQL = f"""
+WITH declared(column_name, expected_type) AS (VALUES {_DECLARED}),
+actual AS (
+  SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+                      ELSE lower(column_type) END AS actual_type
+  FROM (DESCRIBE layoffs))
+SELECT coalesce(d.column_name, a.column_name) AS column_name, d.expected_type, a.actual_type,
+       CASE WHEN a.column_name IS NULL THEN 'missing' WHEN d.column_name IS NULL THEN 'unexpected'
+            WHEN d.expected_type = a.actual_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM declared d FULL OUTER JOIN actual a ON lower(d.column_name) = lower(a.column_name)
+"""

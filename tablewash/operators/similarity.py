@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, key_columns
+from tablewash.sources.workspace import materialize
 
 
 def _q(c: str) -> str:
@@ -79,19 +80,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b``.  Labels spread by repeated joins
     (each round, a vertex takes the smallest label among itself and its
-    neighbours) until no label changes; every round is checkpointed so the
+    neighbours) until no label changes; every round is written once so the
     lineage stays short.  Returns ``vertex`` and ``component``.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
+    both = materialize(both, "edges")
     labels = both.groupBy(F.col("a").alias("vertex")).agg(
-        F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+        F.least(F.min("b"), F.first("a")).alias("component"))
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
                   .groupBy(F.col("a").alias("vertex")).agg(F.min("component").alias("_n")))
-        nxt = (labels.join(spread, "vertex", "left")
-               .select("vertex", F.least("component", F.coalesce("_n", "component")).alias("component"))
-               .checkpoint())
+        nxt = materialize(labels.join(spread, "vertex", "left")
+                          .select("vertex", F.least("component", F.coalesce("_n", "component")).alias("component")),
+                          "labels")
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "vertex") \
             .filter(F.col("component") != F.col("_old")).limit(1).count()
         labels = nxt

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablewash.functions.dates import parse_date_text
-from tablewash.functions.text import CI_AI
+from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.duplicates import drop_duplicate_rows
 from tablewash.plans import cleaning
 from tablewash.sources.layoffs import REPORT_NAMES, report_columns
@@ -132,6 +132,7 @@ def _write_version(new_rows: DataFrame, previous: DataFrame | None, out: str,
                    collation: str | None) -> None:
     spark = new_rows.sparkSession
     received = new_rows if previous is None else previous.unionByName(new_rows)
+    collation = resolve_collation(received, None, collation)
     drop_duplicate_rows(received, collation=collation).write.mode("errorifexists").parquet(f"{out}/distinct")
     distinct = spark.read.parquet(f"{out}/distinct")
     cleaning.clean_layoffs(distinct, collation=collation).write.mode("errorifexists").parquet(f"{out}/cleaned")

@@ -32,6 +32,7 @@ from tablewash.operators.standardize import (
     parse_date, standardize_values, trim_spaces, trim_trailing,
 )
 from tablewash.sources.layoffs import MEASURES, REPORT_NAMES
+from tablewash.sources.workspace import materialize
 
 # The industry spellings merged into one, and the value they become.
 CRYPTO_VARIANTS = ["Crypto Currency", "CryptoCurrency"]
@@ -74,12 +75,13 @@ def clean_until_stable(df: DataFrame, collation: str | None = CI_AI,
     After the first round every step but duplicate removal is idempotent (a DATE
     passes the date step unchanged, and filling cannot find new donors in a
     table with fewer rows), so a round changes the table exactly when it removes
-    rows.  Each round's result is checkpointed to cut the lineage.
+    rows.  Each round's result is written once to cut the lineage.
     """
-    current = clean_layoffs(df, collation=collation).checkpoint()
+    collation = resolve_collation(df, None, collation)
+    current = materialize(clean_layoffs(df, collation=collation), "round")
     rows = current.count()
     for _ in range(max_rounds):
-        nxt = clean_layoffs(current, collation=collation).checkpoint()
+        nxt = materialize(clean_layoffs(current, collation=collation), "round")
         n = nxt.count()
         if n == rows:
             return nxt

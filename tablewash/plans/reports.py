@@ -24,6 +24,7 @@ from tablewash.plans.cleaning import (
     DATE_PATTERN, country_has_trailing_suffix, crypto_variant,
 )
 from tablewash.sources.layoffs import MEASURES, RAW_SCHEMA
+from tablewash.sources.workspace import materialize
 
 
 def _q(c: str) -> str:
@@ -244,7 +245,8 @@ def company_name_clusters(df: DataFrame, min_length: int = 8) -> DataFrame:
     """
     names = df.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("_n"))
     keys = names.select(name_key("company").alias("name_key"), "_n") \
-        .groupBy("name_key").agg(F.sum("_n").alias("n_rows")).checkpoint()
+        .groupBy("name_key").agg(F.sum("_n").alias("n_rows"))
+    keys = materialize(keys, "name_keys")
     links = one_edit_links(keys, "name_key", min_length)
     components = connected_components(links)
     return (components.join(keys, components["vertex"] == keys["name_key"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -31,3 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tablewash/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh run folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan only
+    once and stores it columnar, so later scans prune columns.
+    """
+    path = f"{run_dir(df.sparkSession, 'materialized')}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
