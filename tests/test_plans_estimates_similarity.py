@@ -81,6 +81,8 @@ def test_near_duplicate_pairs_against_all_pairs(spark):
             ("Bolt", None, 1), ("Bolt", None, 2), ("Bolt", "Lima", 1), (None, None, None)]
     df = spark.createDataFrame(rows, "company string, city string, n int")
     got = sorted((tuple(r) for r in near_duplicate_pairs(df).collect()), key=repr)
+    folded = sorted((tuple(r) for r in near_duplicate_pairs(df, CI_AI_FOLDED).collect()), key=repr)
+    assert folded == got
 
     def k(v):
         return v.lower() if isinstance(v, str) else v
