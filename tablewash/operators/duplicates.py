@@ -123,23 +123,37 @@ def find_key_duplicates(df: DataFrame, keys: Sequence[str], name: str = "row_num
 
 
 def duplicate_counts(df: DataFrame, keys: Sequence[str] | None = None,
-                     collation: str | None = CI_AI) -> DataFrame:
+                     collation: str | None = CI_AI, min_rows: int = 1, min_surplus: int = 0) -> DataFrame:
     """Per group of rows equal on ``keys``: its rows (``n_rows``) and distinct rows.
 
     ``n_distinct`` counts the group's rows that are distinct on all columns under
     the same comparison.  Each key comes back as the code-point-smallest value
-    found in the group.  Both aggregations are partial, so copies collapse
-    before any shuffle.
+    found in the group.  Only groups with at least ``min_rows`` rows and
+    ``min_surplus`` surplus rows are returned.
+
+    The counts are two aggregations of fixed-width counters (hash aggregation
+    with binary keys, partial before each shuffle); the spellings, which need
+    a string minimum, are taken only for the groups that are returned.
     """
     keys = _keys(df, keys)
     cols = list(df.columns)
     full, fnames = keyed(df, cols, collation, prefix="_dc_f")
-    # One row per distinct full row, with its copy count.
-    rows = full.groupBy(*fnames).agg(*[F.min(_q(k)).alias(k) for k in keys],
-                                     F.count(F.lit(1)).alias("_dc_n"))
-    kdf, knames = keyed(rows, keys, collation, prefix="_dc_k")
-    return kdf.groupBy(*knames).agg(
-        *[F.min(_q(k)).alias(k) for k in keys],
-        F.sum("_dc_n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-    ).select(*[_q(k) for k in keys], "n_rows", "n_distinct")
+    knames = [fnames[cols.index(k)] for k in keys]
+    rows = full.groupBy(*fnames).agg(F.count(F.lit(1)).alias("_dc_n"))
+    groups = rows.groupBy(*knames).agg(F.sum("_dc_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    groups = groups.filter((F.col("n_rows") >= min_rows) & (F.col("n_rows") - F.col("n_distinct") >= min_surplus))
+    wanted = groups.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(knames)])
+    in_group = None
+    for i, k in enumerate(knames):
+        c = full[k].eqNullSafe(wanted[f"_w{i}"])
+        in_group = c if in_group is None else in_group & c
+    spellings = full.join(wanted, in_group, "left_semi").groupBy(*knames) \
+        .agg(*[F.min(_q(k)).alias(f"_sp{i}") for i, k in enumerate(keys)])
+    spellings = spellings.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(knames)],
+                                 *[f"_sp{i}" for i in range(len(keys))])
+    match = None
+    for i, k in enumerate(knames):
+        c = F.col(k).eqNullSafe(F.col(f"_sk{i}"))
+        match = c if match is None else match & c
+    return groups.join(spellings, match).select(*[F.col(f"_sp{i}").alias(k) for i, k in enumerate(keys)],
+                                                 "n_rows", "n_distinct")

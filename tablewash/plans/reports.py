@@ -171,9 +171,8 @@ def conflicting_industries(df: DataFrame, collation: str | None = CI_AI) -> Data
 
 def duplicate_share_by_company(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Per company with surplus copies: its rows and its surplus rows."""
-    counts = duplicate_counts(df, ["company"], collation)
-    return (counts.withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct"))
-            .filter(F.col("n_surplus") > 0).select("company", "n_rows", "n_surplus"))
+    counts = duplicate_counts(df, ["company"], collation, min_surplus=1)
+    return counts.select("company", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_surplus"))
 
 
 def audit_duplicates(df: DataFrame, keys: Sequence[str], collation: str | None = CI_AI) -> DataFrame:
@@ -182,9 +181,8 @@ def audit_duplicates(df: DataFrame, keys: Sequence[str], collation: str | None =
     ``n_surplus`` is the group's rows minus its distinct rows on all columns; 0
     means the repeats are distinct reports that only share the partial key.
     """
-    counts = duplicate_counts(df, keys, collation)
-    return (counts.filter(F.col("n_rows") >= 2)
-            .withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct")).drop("n_distinct"))
+    counts = duplicate_counts(df, keys, collation, min_rows=2)
+    return counts.withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct")).drop("n_distinct")
 
 
 def retraction_match_counts(reports: DataFrame, retractions: DataFrame, keys: Sequence[str],
