@@ -1,0 +1 @@
+"""tablewash: turn messy layoff report tables into analysis-ready ones with Spark."""

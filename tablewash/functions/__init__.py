@@ -1,0 +1 @@
+"""Column expressions: comparison keys, trimming, date layouts and name keys."""

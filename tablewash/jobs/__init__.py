@@ -1,0 +1 @@
+"""Runnable jobs: each takes a SparkSession and the folder holding the tables."""

@@ -1,0 +1 @@
+"""General DataFrame operators for cleaning: rows, columns, duplicates, fills, standardisation."""

@@ -1,0 +1 @@
+"""Table schemas, readers, sinks, export-line parsing and the run workspace."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over delivered batches and export files."""

@@ -112,3 +112,18 @@ def test_duplicate_counts_on_a_hot_group(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = dup.duplicate_counts(df, ["company"]).collect()
     assert [(r.company, r.n_rows, r.n_distinct) for r in got] == [("Acme", 56, 2)]
+
+
+def test_empty_tables_pass_through(spark):
+    from tablewash.plans.cleaning import clean_layoffs
+    from tablewash.plans.estimates import approx_duplicate_share
+    from tablewash.plans.reports import profile_nulls, validate_clean
+    from tablewash.sources.layoffs import RAW_SCHEMA
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    assert clean_layoffs(empty).count() == 0
+    assert dup.number_duplicates(empty).count() == 0
+    assert dup.find_duplicate_rows(empty).count() == 0
+    assert dup.duplicate_counts(empty, ["company"]).count() == 0
+    assert {r.n_rows for r in profile_nulls(empty).collect()} == {0}
+    assert {r.n_violations for r in validate_clean(clean_layoffs(empty)).collect()} == {0}
+    assert approx_duplicate_share(empty).collect()[0].surplus_share == 0.0
