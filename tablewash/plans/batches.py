@@ -33,7 +33,12 @@ _LOG_SCHEMA = StructType([StructField("batch_id", LongType(), True),
 
 
 def cross_batch_duplicates(raw: DataFrame, batches: DataFrame) -> DataFrame:
-    """Batch rows whose nine report columns equal some raw row exactly (NULL equals NULL)."""
+    """Batch rows whose nine report columns equal some raw row exactly (NULL equals NULL).
+
+    The raw side is reduced to distinct rows first (a hash aggregation, partial
+    before its shuffle), so a row copied many times is one build row.
+    """
+    raw = raw.select(*REPORT_NAMES).dropDuplicates()
     cond = None
     for c in REPORT_NAMES:
         eq = batches[c].eqNullSafe(raw[c])

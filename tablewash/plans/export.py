@@ -15,14 +15,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_FILE = 5_000_000
+
 
 def export_by_year(cleaned: DataFrame, location: str, date_col: str = "date") -> str:
     """Write ``cleaned`` under ``location`` as a new version; return its folder."""
     spark = cleaned.sparkSession
     folder = f"{location}/v-{uuid.uuid4().hex}"
-    # Rows cluster by year first so each year folder gets few, large files.
+    # Every task writes its own file per year it holds: a large year is written by many
+    # tasks in parallel, never gathered into one; files are capped in rows.
     out = cleaned.withColumn("year", F.year(F.col(date_col)))
-    out.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(folder)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE) \
+        .partitionBy("year").parquet(folder)
     spark.createDataFrame([(folder,)], "folder string") \
         .withColumn("written_at", F.current_timestamp()) \
         .coalesce(1).write.mode("append").parquet(f"{location}/_versions")
