@@ -9,6 +9,7 @@ the same plan.  The SQL constants state the results in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
@@ -299,3 +300,38 @@ def predict_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports still lacking an industry, each with a suggested one."""
     cleaned, coll = cleaned_with_collation(spark, data_dir)
     return predict.predict_missing_industry(materialize(cleaned, "cleaned"), collation=coll)
+
+
+def laid_off_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per industry over the cleaned table."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    return analysis.laid_off_by_group(cleaned, "industry", collation=coll)
+
+
+def laid_off_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per funding stage over the cleaned table."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    return analysis.laid_off_by_group(cleaned, "stage", collation=coll)
+
+
+def _by_group_sql(col: str) -> str:
+    return f"""
+SELECT min({col}) AS {col}, count(*)::BIGINT AS n_reports, sum(total_laid_off)::BIGINT AS total_laid_off
+FROM ({CLEANED_REPORTS_SQL}) GROUP BY lower(strip_accents({col}))
+"""
+
+
+LAID_OFF_BY_INDUSTRY_SQL = _by_group_sql("industry")
+LAID_OFF_BY_STAGE_SQL = _by_group_sql("stage")
+
+
+def industry_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the industry suggestions, per fold of companies, beside a baseline."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    cleaned = materialize(cleaned, "cleaned")
+    folds = [predict.holdout_accuracy(cleaned, fold=f, collation=coll)
+             .withColumn("fold", F.lit(f)) for f in range(5)]
+    out = folds[0]
+    for f in folds[1:]:
+        out = out.unionByName(f)
+    return out.select("fold", "n", "model_accuracy", "baseline_accuracy")

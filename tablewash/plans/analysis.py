@@ -61,3 +61,12 @@ def top_companies_per_year(cleaned: DataFrame, top: int = 5, collation: str | No
     return (totals.withColumn("ranking", F.dense_rank().over(w))
             .filter(F.col("ranking") <= top)
             .select("year", "company", "total_laid_off", F.col("ranking").cast("int").alias("ranking")))
+
+
+def laid_off_by_group(cleaned: DataFrame, col: str, collation: str | None = CI_AI) -> DataFrame:
+    """Per value of a text column (collated; NULL one group): reports and people laid off."""
+    return (cleaned.groupBy(text_key(F.col(col), collation).alias("_g"))
+            .agg(F.min(col).alias(col),
+                 F.count(F.lit(1)).alias("n_reports"),
+                 F.sum("total_laid_off").cast("bigint").alias("total_laid_off"))
+            .drop("_g"))
