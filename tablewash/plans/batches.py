@@ -1,14 +1,24 @@
 """Reports that arrive after the first load, in delivery batches.
 
-Merging keeps two tables per version under a state folder: ``distinct`` (one
-row per group of equal raw reports received so far, the code-point-smallest)
-and ``cleaned`` (the cleaning of everything received).  Removing duplicates is
+Merging keeps, under a state folder, two tables for everything received so
+far: ``distinct`` (one row per group of equal raw reports, the code-point
+smallest) and ``cleaned`` (the cleaning of all of it).  Removing duplicates is
 a min-aggregation, so the distinct rows of (old distinct rows + new rows) are
-the distinct rows of everything received; the later steps are then re-run over
-them.  A merge writes a new version folder and commits it last, by appending
-the merged batch ids to a log; a run that stops before the commit leaves an
-orphan folder that the next run ignores, so a restart ends in the same table
-and a batch that is already in the log is never merged twice.
+the distinct rows of everything received; the later steps are re-run over
+them.
+
+Both tables are split into buckets by a hash of the company's comparison key,
+about ``ROWS_PER_BUCKET`` rows each as sized at the first merge.  Duplicate
+groups and industry donors never span companies, so a merge reads and
+rewrites only the buckets its new rows fall in.  (When the text cannot use
+the exact binary keys of ``resolve_collation``, Spark cannot hash by the
+collation and the state is one bucket.)
+
+Every merge writes its buckets to a fresh version folder and commits last, by
+appending to a log the buckets it wrote, the batches (or stream epochs) it
+holds and a commit row.  A run that stops before the commit leaves a folder
+that no log row names, so a restart ends in the same table, and a batch that
+is already in the log is never merged twice.
 """
 
 from __future__ import annotations
@@ -18,18 +28,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from tablewash.functions.dates import parse_date_text
-from tablewash.functions.text import CI_AI, resolve_collation
+from tablewash.functions.text import BINARY, CI_AI, CI_AI_FOLDED, resolve_collation, text_key
 from tablewash.operators.duplicates import drop_duplicate_rows
 from tablewash.plans import cleaning
-from tablewash.sources.layoffs import REPORT_NAMES, report_columns
+from tablewash.sources.layoffs import RAW_SCHEMA, REPORT_COLUMNS, REPORT_NAMES, report_columns
 
-# One row per merged batch, plus one row with NULL batch_id per committed version.
-_LOG_SCHEMA = StructType([StructField("batch_id", LongType(), True),
+# Log rows: kind ('batch', 'epoch', 'bucket' or 'commit'), the batch, epoch or bucket
+# number, the version, its folder and the number of buckets the state is split into.
+_LOG_SCHEMA = StructType([StructField("kind", StringType(), False),
+                          StructField("id", LongType(), True),
                           StructField("version", LongType(), False),
-                          StructField("folder", StringType(), False)])
+                          StructField("folder", StringType(), False),
+                          StructField("buckets", IntegerType(), False)])
+# The first merge splits the state into about this many rows per bucket, at most MAX_BUCKETS.
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 4096
 
 
 def cross_batch_duplicates(raw: DataFrame, batches: DataFrame) -> DataFrame:
@@ -68,11 +84,30 @@ def _log(spark: SparkSession, state_dir: str) -> DataFrame:
         raise
 
 
-def merged_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
-    """The latest committed version and its folder, or None before the first merge."""
-    row = (_log(spark, state_dir).filter(F.col("batch_id").isNull())
-           .agg(F.max_by("folder", "version"), F.max("version")).first())
-    return None if row is None or row[1] is None else (int(row[1]), row[0])
+def merged_version(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
+    """The latest committed version and its number of buckets, or None before the first merge."""
+    row = (_log(spark, state_dir).filter(F.col("kind") == "commit")
+           .agg(F.max("version"), F.max_by("buckets", "version")).first())
+    return None if row is None or row[0] is None else (int(row[0]), int(row[1]))
+
+
+def _bucket_folders(spark: SparkSession, state_dir: str, buckets: int) -> dict[int, str]:
+    """For each bucket of the current split, the folder of the latest version that wrote it."""
+    # One row per bucket: metadata bounded by the bucket count.
+    rows = (_log(spark, state_dir).filter((F.col("kind") == "bucket") & (F.col("buckets") == buckets))
+            .groupBy("id").agg(F.max_by("folder", "version")).collect())
+    return {int(r[0]): r[1] for r in rows}
+
+
+def _read_buckets(spark: SparkSession, folders: dict[int, str], table: str, schema: StructType,
+                  only: set[int] | None = None) -> DataFrame | None:
+    paths = [f"{folder}/{table}/_bucket={b}" for b, folder in sorted(folders.items())
+             if only is None or b in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
+_CLEANED_SCHEMA = StructType([StructField(n, DateType() if n == "date" else t, True)
+                              for n, t in REPORT_COLUMNS])
 
 
 def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -80,7 +115,72 @@ def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
     committed = merged_version(spark, state_dir)
     if committed is None:
         raise ValueError(f"nothing merged under {state_dir}")
-    return spark.read.parquet(f"{committed[1]}/cleaned")
+    table = _read_buckets(spark, _bucket_folders(spark, state_dir, committed[1]), "cleaned",
+                          _CLEANED_SCHEMA)
+    if table is None:
+        raise ValueError(f"no buckets under {state_dir}")
+    return table
+
+
+def _bucket_of(company, collation: str | None, buckets: int):
+    if buckets == 1:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(text_key(company, collation)), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, folder: str, touched: set[int], collation: str | None, buckets: int) -> None:
+    """Write ``df`` partitioned by bucket; touched buckets left without rows get empty folders."""
+    spark = df.sparkSession
+    df.withColumn("_bucket", _bucket_of(F.col("company"), collation, buckets)) \
+        .write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    written = {int(r[0]) for r in spark.read.parquet(folder).select("_bucket").distinct().collect()}
+    for b in sorted(touched - written):
+        spark.createDataFrame([], df.schema).write.mode("errorifexists").parquet(f"{folder}/_bucket={b}")
+
+
+def _merge(new_rows: DataFrame, state_dir: str, marks: list[tuple[str, int]],
+           raw: DataFrame | None = None, collation: str | None = CI_AI) -> DataFrame:
+    """Merge ``new_rows`` (and, on the first merge, ``raw``) and commit the version with ``marks``."""
+    spark = new_rows.sparkSession
+    committed = merged_version(spark, state_dir)
+    incoming = report_columns(new_rows)
+    if committed is None and raw is not None:
+        incoming = report_columns(raw).unionByName(incoming)
+    folders = {} if committed is None else _bucket_folders(spark, state_dir, committed[1])
+
+    def carry_all(rows: DataFrame) -> DataFrame:
+        old = _read_buckets(spark, folders, "distinct", RAW_SCHEMA)
+        return rows if old is None else old.unionByName(rows)
+
+    if committed is not None and committed[1] == 1:
+        # A one-bucket state is rewritten whole, and checked whole for the fast keys.
+        incoming, folders = carry_all(incoming), {}
+    collation = resolve_collation(incoming, None, collation)
+    if committed is None:
+        wanted = min(MAX_BUCKETS, max(1, -(-incoming.count() // ROWS_PER_BUCKET)))
+    else:
+        wanted = committed[1]
+    buckets = wanted if collation in (CI_AI_FOLDED, BINARY, None) else 1
+    if committed is not None and committed[1] != buckets and folders:
+        # New rows cannot use the fast keys: fold every old row into one bucket.
+        incoming, folders = carry_all(incoming), {}
+    version = 0 if committed is None else committed[0] + 1
+    # Bucket numbers are bounded by the bucket count.
+    touched = {int(r[0]) for r in incoming.select(_bucket_of(F.col("company"), collation, buckets))
+               .distinct().collect()}
+    previous = _read_buckets(spark, folders, "distinct", RAW_SCHEMA, touched)
+    received = incoming if previous is None else previous.unionByName(incoming)
+    out = f"{state_dir}/v{version}-{uuid.uuid4().hex}"
+    _write_buckets(drop_duplicate_rows(received, collation=collation), f"{out}/distinct", touched,
+                   collation, buckets)
+    distinct = spark.read.schema(RAW_SCHEMA).parquet(f"{out}/distinct")
+    _write_buckets(cleaning.clean_layoffs(distinct, collation=collation), f"{out}/cleaned", touched,
+                   collation, buckets)
+    log = [("bucket", b, version, out, buckets) for b in sorted(touched)]
+    log += [(kind, ident, version, out, buckets) for kind, ident in marks]
+    log.append(("commit", None, version, out, buckets))
+    spark.createDataFrame(log, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+    return merged_table(spark, state_dir)
 
 
 def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
@@ -91,26 +191,16 @@ def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
     committed version.
     """
     spark = raw.sparkSession
-    committed = merged_version(spark, state_dir)
-    applied = _log(spark, state_dir).filter(F.col("batch_id").isNotNull()).select("batch_id")
+    applied = _log(spark, state_dir).filter(F.col("kind") == "batch").select(F.col("id").alias("batch_id"))
     wanted = batches if batch_ids is None else batches.filter(
         F.col("batch_id").isin([int(b) for b in batch_ids]))
     # Batch ids are delivery metadata (one per delivery); pin them before the log changes.
-    pending_ids = [r[0] for r in wanted.select("batch_id").distinct()
+    pending_ids = [int(r[0]) for r in wanted.select("batch_id").distinct()
                    .join(applied, "batch_id", "left_anti").collect()]
+    if not pending_ids and merged_version(spark, state_dir) is not None:
+        return merged_table(spark, state_dir)
     pending = batches.filter(F.col("batch_id").isin(pending_ids))
-    if committed is None:
-        previous, new_version = report_columns(raw), 0
-    else:
-        previous, new_version = spark.read.parquet(f"{committed[1]}/distinct"), committed[0] + 1
-    # A fresh folder per attempt: an attempt that never committed is left alone.
-    out = f"{state_dir}/v{new_version}-{uuid.uuid4().hex}"
-    _write_version(report_columns(pending), previous, out, collation)
-    # Commit: one append names the version, its folder and the batches it holds.
-    marker = spark.createDataFrame([(None, new_version, out)], _LOG_SCHEMA)
-    merged = spark.createDataFrame([(int(b), new_version, out) for b in pending_ids], _LOG_SCHEMA)
-    merged.unionByName(marker).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-    return merged_table(spark, state_dir)
+    return _merge(pending, state_dir, [("batch", b) for b in pending_ids], raw=raw, collation=collation)
 
 
 def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | None = CI_AI) -> DataFrame:
@@ -119,25 +209,7 @@ def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | No
     An epoch that is already committed (replayed after a restart) changes nothing.
     """
     spark = rows.sparkSession
-    log = _log(spark, state_dir)
-    if log.filter(F.col("batch_id") == F.lit(-1 - epoch)).limit(1).count():
+    done = _log(spark, state_dir).filter((F.col("kind") == "epoch") & (F.col("id") == epoch))
+    if done.limit(1).count():
         return merged_table(spark, state_dir)
-    committed = merged_version(spark, state_dir)
-    new_version = 0 if committed is None else committed[0] + 1
-    out = f"{state_dir}/v{new_version}-{uuid.uuid4().hex}"
-    previous = None if committed is None else spark.read.parquet(f"{committed[1]}/distinct")
-    _write_version(report_columns(rows), previous, out, collation)
-    # Epochs are logged under negative ids, apart from delivery batch ids.
-    spark.createDataFrame([(-1 - epoch, new_version, out), (None, new_version, out)], _LOG_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-    return merged_table(spark, state_dir)
-
-
-def _write_version(new_rows: DataFrame, previous: DataFrame | None, out: str,
-                   collation: str | None) -> None:
-    spark = new_rows.sparkSession
-    received = new_rows if previous is None else previous.unionByName(new_rows)
-    collation = resolve_collation(received, None, collation)
-    drop_duplicate_rows(received, collation=collation).write.mode("errorifexists").parquet(f"{out}/distinct")
-    distinct = spark.read.parquet(f"{out}/distinct")
-    cleaning.clean_layoffs(distinct, collation=collation).write.mode("errorifexists").parquet(f"{out}/cleaned")
+    return _merge(rows, state_dir, [("epoch", epoch)], collation=collation)

@@ -174,7 +174,8 @@ def test_stream_cleaning_matches_batch_cleaning(spark, sf_small):
     assert bag(streams.clean_batches(src, work)) == bag(out)
 
 
-def test_merge_is_idempotent_and_order_free(spark, sf_small):
+def test_merge_is_idempotent_and_order_free(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(batch_plan, "ROWS_PER_BUCKET", 500)
     raw = read_layoffs(spark, sf_small)
     batches = spark.read.parquet(os.path.join(sf_small, "layoff_batches.parquet"))
     ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
@@ -200,3 +201,25 @@ def test_export_by_year_round_trip_and_rerun(spark, sf_small):
     assert None in years and len(years) > 2
     assert back.filter(F.col("date").isNull() != F.col("year").isNull()).count() == 0
     assert spark.read.parquet(first).count() == cleaned.count()
+
+
+def test_merge_switches_bucket_scheme_when_keys_cannot_fold(spark, monkeypatch):
+    from tablewash.sources.layoffs import RAW_SCHEMA
+    # Made-up reports; 'ß' equals 'ss' ignoring case but does not fold to ASCII.
+    first = [("Strasse Co", "Oslo", None, 5, None, "1/2/2023", "Seed", "Norway", 1),
+             ("Acme", "Oslo", "Food", 7, None, "1/3/2023", "Seed", "Norway", 1)]
+    later = [("STRASSE CO", "Oslo", "Retail", 6, None, "1/4/2023", "Seed", "Norway", 1),
+             ("Straße Co", "Oslo", None, 5, None, "1/2/2023", "Seed", "Norway", 1)]
+    last = [("acme", "Oslo", None, 9, "", "1/5/2023", "Seed", "Norway.", 1)]
+    raw = spark.createDataFrame(first, RAW_SCHEMA)
+    schema = "batch_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA)
+    batches = spark.createDataFrame([(1, *r) for r in later] + [(2, *r) for r in last], schema)
+    monkeypatch.setattr(batch_plan, "ROWS_PER_BUCKET", 1)
+    state = fresh(spark)
+    batch_plan.merge_batches(raw, batches, state, [])
+    assert batch_plan.merged_version(spark, state)[1] == 2
+    batch_plan.merge_batches(raw, batches, state, [1])
+    assert batch_plan.merged_version(spark, state)[1] == 1
+    merged = batch_plan.merge_batches(raw, batches, state, [2])
+    union = raw.unionByName(batches.select(*REPORT_NAMES))
+    assert bag(merged) == bag(clean_layoffs(union))
