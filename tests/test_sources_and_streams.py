@@ -223,3 +223,16 @@ def test_merge_switches_bucket_scheme_when_keys_cannot_fold(spark, monkeypatch):
     merged = batch_plan.merge_batches(raw, batches, state, [2])
     union = raw.unionByName(batches.select(*REPORT_NAMES))
     assert bag(merged) == bag(clean_layoffs(union))
+
+
+def test_streamed_export_lines_match_the_batch_load(spark, sf_small):
+    lines = read_csv_lines(spark, sf_small)
+    work = fresh(spark)
+    src = streams.file_stream(spark, os.path.join(sf_small, "layoff_csv_lines[.]parquet"), lines.schema)
+    good = streams.load_csv(src, work)
+    classified = classify_lines(lines)
+    assert bag(good) == bag(classified.filter("status = 'good'").select("source_file", "source_line",
+                                                                        *REPORT_NAMES))
+    bad = streams.quarantined_lines(spark, work)
+    assert bag(bad) == bag(classified.filter("status = 'bad'").select("source_file", "source_line", "line",
+                                                                      "reason"))
