@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -213,3 +213,32 @@ def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | No
     if done.limit(1).count():
         return merged_table(spark, state_dir)
     return _merge(rows, state_dir, [("epoch", epoch)], collation=collation)
+
+
+def resend_counts_by_batch(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per delivery batch: rows, copies within it, repeats of earlier batches and of the raw table.
+
+    Reports compare exactly (code point, NULL equal to NULL).  ``n_within``
+    counts a batch's rows beyond the first of each report in it;
+    ``n_seen_before`` its rows whose report arrived in a batch with a smaller
+    id; ``n_in_raw`` its rows whose report is in the raw table.  Rows are first
+    counted per (report, batch), so a report repeated many times is one row
+    from then on, and the first batch of each report comes from a window over
+    the batches that hold it.
+    """
+    per = batches.groupBy(*REPORT_NAMES, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    first = Window.partitionBy(*REPORT_NAMES)
+    per = per.withColumn("_first", F.min("batch_id").over(first))
+    known = raw.select(*REPORT_NAMES).dropDuplicates().withColumn("_in_raw", F.lit(True))
+    cond = None
+    for c in REPORT_NAMES:
+        eq = per[c].eqNullSafe(known[c])
+        cond = eq if cond is None else cond & eq
+    flagged = per.join(known, cond, "left").select(per["batch_id"], per["_n"], per["_first"],
+                                                   F.coalesce(known["_in_raw"], F.lit(False)).alias("_raw"))
+    return flagged.groupBy("batch_id").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("n_within"),
+        F.sum(F.when(F.col("batch_id") > F.col("_first"), F.col("_n")).otherwise(0)).cast("bigint")
+        .alias("n_seen_before"),
+        F.sum(F.when(F.col("_raw"), F.col("_n")).otherwise(0)).cast("bigint").alias("n_in_raw"))
