@@ -75,51 +75,67 @@ def late_batch_rows(batches: DataFrame, limit_days: int = 90) -> DataFrame:
     return out.filter(F.col("days_late") > limit_days)
 
 
-def _log(spark: SparkSession, state_dir: str) -> DataFrame:
+def _log(spark: SparkSession, state_dir: str) -> list[tuple]:
+    """Every log row.  The log is metadata: a few rows per merge, whatever the data size."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{state_dir}/log")
+        return [tuple(r) for r in spark.read.schema(_LOG_SCHEMA).parquet(f"{state_dir}/log").collect()]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], _LOG_SCHEMA)
+            return []
         raise
 
 
-def merged_version(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
-    """The latest committed version and its number of buckets, or None before the first merge."""
-    row = (_log(spark, state_dir).filter(F.col("kind") == "commit")
-           .agg(F.max("version"), F.max_by("buckets", "version")).first())
-    return None if row is None or row[0] is None else (int(row[0]), int(row[1]))
+def _committed(log: list[tuple]) -> tuple[int, int] | None:
+    commits = [(v, b) for kind, _, v, _, b in log if kind == "commit"]
+    return max(commits) if commits else None
 
 
-def _bucket_folders(spark: SparkSession, state_dir: str, buckets: int) -> dict[int, str]:
+def _bucket_folders(log: list[tuple], buckets: int) -> dict[int, str]:
     """For each bucket of the current split, the folder of the latest version that wrote it."""
-    # One row per bucket: metadata bounded by the bucket count.
-    rows = (_log(spark, state_dir).filter((F.col("kind") == "bucket") & (F.col("buckets") == buckets))
-            .groupBy("id").agg(F.max_by("folder", "version")).collect())
-    return {int(r[0]): r[1] for r in rows}
+    latest: dict[int, tuple[int, str]] = {}
+    for kind, ident, version, folder, b in log:
+        if kind == "bucket" and b == buckets and (ident not in latest or latest[ident][0] < version):
+            latest[int(ident)] = (version, folder)
+    return {k: f for k, (_, f) in latest.items()}
+
+
+def merged_version(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
+    """The latest committed version and its number of buckets, or None before the first merge."""
+    return _committed(_log(spark, state_dir))
 
 
 def _read_buckets(spark: SparkSession, folders: dict[int, str], table: str, schema: StructType,
                   only: set[int] | None = None) -> DataFrame | None:
-    paths = [f"{folder}/{table}/_bucket={b}" for b, folder in sorted(folders.items())
-             if only is None or b in only]
-    return spark.read.schema(schema).parquet(*paths) if paths else None
+    """The rows of ``table`` in the given buckets, each from its latest folder (partition-pruned)."""
+    by_folder: dict[str, list[int]] = {}
+    for b, folder in folders.items():
+        if only is None or b in only:
+            by_folder.setdefault(folder, []).append(b)
+    with_bucket = StructType(schema.fields + [StructField("_bucket", IntegerType(), True)])
+    parts = [spark.read.schema(with_bucket).parquet(f"{folder}/{table}")
+             .filter(F.col("_bucket").isin(sorted(bs))).drop("_bucket")
+             for folder, bs in sorted(by_folder.items())]
+    out = None
+    for part in parts:
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 _CLEANED_SCHEMA = StructType([StructField(n, DateType() if n == "date" else t, True)
                               for n, t in REPORT_COLUMNS])
 
 
-def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The cleaned table of the latest committed merge."""
-    committed = merged_version(spark, state_dir)
+def _table(spark: SparkSession, log: list[tuple], state_dir: str) -> DataFrame:
+    committed = _committed(log)
     if committed is None:
         raise ValueError(f"nothing merged under {state_dir}")
-    table = _read_buckets(spark, _bucket_folders(spark, state_dir, committed[1]), "cleaned",
-                          _CLEANED_SCHEMA)
-    if table is None:
-        raise ValueError(f"no buckets under {state_dir}")
-    return table
+    table = _read_buckets(spark, _bucket_folders(log, committed[1]), "cleaned", _CLEANED_SCHEMA)
+    return table if table is not None else spark.createDataFrame([], _CLEANED_SCHEMA)
+
+
+def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The cleaned table of the latest committed merge."""
+    return _table(spark, _log(spark, state_dir), state_dir)
 
 
 def _bucket_of(company, collation: str | None, buckets: int):
@@ -128,25 +144,24 @@ def _bucket_of(company, collation: str | None, buckets: int):
     return F.pmod(F.xxhash64(text_key(company, collation)), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, folder: str, touched: set[int], collation: str | None, buckets: int) -> None:
-    """Write ``df`` partitioned by bucket; touched buckets left without rows get empty folders."""
-    spark = df.sparkSession
+def _write_buckets(df: DataFrame, folder: str, collation: str | None, buckets: int) -> None:
+    """Write ``df`` split into bucket folders (one plain folder when there is one bucket)."""
+    if buckets == 1:
+        df.write.mode("errorifexists").parquet(f"{folder}/_bucket=0")
+        return
     df.withColumn("_bucket", _bucket_of(F.col("company"), collation, buckets)) \
         .write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-    written = {int(r[0]) for r in spark.read.parquet(folder).select("_bucket").distinct().collect()}
-    for b in sorted(touched - written):
-        spark.createDataFrame([], df.schema).write.mode("errorifexists").parquet(f"{folder}/_bucket={b}")
 
 
-def _merge(new_rows: DataFrame, state_dir: str, marks: list[tuple[str, int]],
+def _merge(new_rows: DataFrame, state_dir: str, log: list[tuple], marks: list[tuple[str, int]],
            raw: DataFrame | None = None, collation: str | None = CI_AI) -> DataFrame:
     """Merge ``new_rows`` (and, on the first merge, ``raw``) and commit the version with ``marks``."""
     spark = new_rows.sparkSession
-    committed = merged_version(spark, state_dir)
+    committed = _committed(log)
     incoming = report_columns(new_rows)
     if committed is None and raw is not None:
         incoming = report_columns(raw).unionByName(incoming)
-    folders = {} if committed is None else _bucket_folders(spark, state_dir, committed[1])
+    folders = {} if committed is None else _bucket_folders(log, committed[1])
 
     def carry_all(rows: DataFrame) -> DataFrame:
         old = _read_buckets(spark, folders, "distinct", RAW_SCHEMA)
@@ -165,22 +180,24 @@ def _merge(new_rows: DataFrame, state_dir: str, marks: list[tuple[str, int]],
         # New rows cannot use the fast keys: fold every old row into one bucket.
         incoming, folders = carry_all(incoming), {}
     version = 0 if committed is None else committed[0] + 1
-    # Bucket numbers are bounded by the bucket count.
-    touched = {int(r[0]) for r in incoming.select(_bucket_of(F.col("company"), collation, buckets))
-               .distinct().collect()}
+    if buckets == 1:
+        touched = {0}
+    else:
+        # Bucket numbers are bounded by the bucket count.
+        touched = {int(r[0]) for r in incoming.select(_bucket_of(F.col("company"), collation, buckets))
+                   .distinct().collect()}
     previous = _read_buckets(spark, folders, "distinct", RAW_SCHEMA, touched)
     received = incoming if previous is None else previous.unionByName(incoming)
     out = f"{state_dir}/v{version}-{uuid.uuid4().hex}"
-    _write_buckets(drop_duplicate_rows(received, collation=collation), f"{out}/distinct", touched,
-                   collation, buckets)
+    _write_buckets(drop_duplicate_rows(received, collation=collation), f"{out}/distinct", collation, buckets)
     distinct = spark.read.schema(RAW_SCHEMA).parquet(f"{out}/distinct")
-    _write_buckets(cleaning.clean_layoffs(distinct, collation=collation), f"{out}/cleaned", touched,
-                   collation, buckets)
-    log = [("bucket", b, version, out, buckets) for b in sorted(touched)]
-    log += [(kind, ident, version, out, buckets) for kind, ident in marks]
-    log.append(("commit", None, version, out, buckets))
-    spark.createDataFrame(log, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-    return merged_table(spark, state_dir)
+    _write_buckets(cleaning.clean_layoffs(distinct, collation=collation), f"{out}/cleaned", collation, buckets)
+    # A touched bucket with no rows left reads as empty from this version's folder.
+    new_log = [("bucket", b, version, out, buckets) for b in sorted(touched)]
+    new_log += [(kind, ident, version, out, buckets) for kind, ident in marks]
+    new_log.append(("commit", None, version, out, buckets))
+    spark.createDataFrame(new_log, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+    return _table(spark, log + new_log, state_dir)
 
 
 def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
@@ -191,16 +208,16 @@ def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
     committed version.
     """
     spark = raw.sparkSession
-    applied = _log(spark, state_dir).filter(F.col("kind") == "batch").select(F.col("id").alias("batch_id"))
-    wanted = batches if batch_ids is None else batches.filter(
-        F.col("batch_id").isin([int(b) for b in batch_ids]))
-    # Batch ids are delivery metadata (one per delivery); pin them before the log changes.
-    pending_ids = [int(r[0]) for r in wanted.select("batch_id").distinct()
-                   .join(applied, "batch_id", "left_anti").collect()]
-    if not pending_ids and merged_version(spark, state_dir) is not None:
-        return merged_table(spark, state_dir)
+    log = _log(spark, state_dir)
+    applied = {int(ident) for kind, ident, *_ in log if kind == "batch"}
+    if batch_ids is None:
+        # Batch ids are delivery metadata (one per delivery).
+        batch_ids = [int(r[0]) for r in batches.select("batch_id").distinct().collect()]
+    pending_ids = sorted({int(b) for b in batch_ids} - applied)
+    if not pending_ids and _committed(log) is not None:
+        return _table(spark, log, state_dir)
     pending = batches.filter(F.col("batch_id").isin(pending_ids))
-    return _merge(pending, state_dir, [("batch", b) for b in pending_ids], raw=raw, collation=collation)
+    return _merge(pending, state_dir, log, [("batch", b) for b in pending_ids], raw=raw, collation=collation)
 
 
 def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | None = CI_AI) -> DataFrame:
@@ -209,10 +226,10 @@ def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | No
     An epoch that is already committed (replayed after a restart) changes nothing.
     """
     spark = rows.sparkSession
-    done = _log(spark, state_dir).filter((F.col("kind") == "epoch") & (F.col("id") == epoch))
-    if done.limit(1).count():
-        return merged_table(spark, state_dir)
-    return _merge(rows, state_dir, [("epoch", epoch)], collation=collation)
+    log = _log(spark, state_dir)
+    if any(kind == "epoch" and ident == epoch for kind, ident, *_ in log):
+        return _table(spark, log, state_dir)
+    return _merge(rows, state_dir, log, [("epoch", epoch)], collation=collation)
 
 
 def resend_counts_by_batch(raw: DataFrame, batches: DataFrame) -> DataFrame:
