@@ -71,9 +71,21 @@ def test_clean_is_partition_independent(spark):
     assert one == many
 
 
-def test_trimmed_fills_across_trimmed_names(spark):
+def test_golden_rows_match_the_sql_statements(spark, tmp_path):
+    import duckdb
+
+    from tablewash.jobs.cleaning import CLEANED_REPORTS_SQL, CLEANED_REPORTS_TRIMMED_SQL
+    raw = spark.createDataFrame(RAW, RAW_SCHEMA)
+    path = str(tmp_path / "layoffs.parquet")
+    raw.coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW layoffs AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    for plan, sql in ((clean_layoffs, CLEANED_REPORTS_SQL), (clean_layoffs_trimmed, CLEANED_REPORTS_TRIMMED_SQL)):
+        assert _bag(plan(raw).collect()) == _bag(con.execute(sql).fetchall())
+
+
+def test_trimming_lets_a_padded_name_give_and_take(spark):
     raw = spark.createDataFrame(RAW, RAW_SCHEMA)
-    rows = {(r.company, r.total_laid_off): r for r in clean_layoffs_trimmed(raw).collect()}
-    # ' Ember' became 'Ember', so it no longer differs from 'Ember' but stays a row of its own.
-    assert rows[("Ember", None)] is not None
-    assert sum(1 for r in rows if r[0] == "Ember") >= 1
+    ember = sorted((r.industry, r.date) for r in clean_layoffs_trimmed(raw).collect() if r.company == "Ember")
+    # ' Ember' becomes 'Ember': its ' ' industry now fills the other Ember report.
+    assert ember == [(" ", d("2023-01-18")), (" ", d("2023-02-01"))]

@@ -236,3 +236,25 @@ def test_streamed_export_lines_match_the_batch_load(spark, sf_small):
     bad = streams.quarantined_lines(spark, work)
     assert bag(bad) == bag(classified.filter("status = 'bad'").select("source_file", "source_line", "line",
                                                                       "reason"))
+
+
+def test_random_lines_parse_like_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines over an alphabet rich in separators, quotes and number pieces.
+    pieces = st.sampled_from(["a", ",", '"', '""', " ", "1", "-", "NULL", "x y", "12", "\r", "﻿"])
+    lines = st.lists(st.lists(pieces, max_size=24).map("".join), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(texts):
+        # Nine-field lines are rare at random; add some by joining pieces with eight commas.
+        texts = texts + [",".join(t.replace(",", "") for t in (texts * 9)[:9])]
+        df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)],
+                                   "file_name string, line_no int, line string")
+        got = [(r.status, tuple(r[c] for c in REPORT_NAMES) if r.status == "good" else None)
+               for r in classify_lines(df).orderBy("source_line").collect()]
+        assert got == [parse_line_in_python(t) for t in texts]
+
+    check()
