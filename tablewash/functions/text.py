@@ -47,7 +47,8 @@ def text_key(col: Column | str, collation: str | None = CI_AI) -> Column:
     if is_binary(collation):
         return c
     if collation == CI_AI_FOLDED:
-        return F.when(c.rlike(_PLAIN), F.lower(c)).otherwise(F.lower(_fold(c)))
+        # Folding leaves pure-ASCII text unchanged, so ASCII values skip it.
+        return F.when(F.length(c) == F.octet_length(c), F.lower(c)).otherwise(F.lower(_fold(c)))
     return F.collate(c, collation)
 
 
