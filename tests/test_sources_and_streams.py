@@ -258,3 +258,35 @@ def test_random_lines_parse_like_python(spark):
         assert got == [parse_line_in_python(t) for t in texts]
 
     check()
+
+
+def test_workspace_registers_a_folder_only_when_none_is_named():
+    from tablewash.sources import workspace
+
+    class Conf:
+        def __init__(self, value):
+            self.value = value
+
+        def get(self, key, default=None):
+            return self.value if key == "spark.checkpoint.dir" and self.value else default
+
+    class Context:
+        def __init__(self):
+            self.folder = None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, path):
+            self.folder = "file:" + path
+
+    class Session:
+        def __init__(self, value):
+            self.conf, self.sparkContext = Conf(value), Context()
+
+    named = Session("/shared/checkpoints")
+    assert workspace.shared_dir(named) == "/shared/checkpoints"
+    unnamed = Session(None)
+    first = workspace.shared_dir(unnamed)
+    assert first.startswith("file:") and workspace.shared_dir(unnamed) == first
+    assert workspace.run_dir(unnamed, "job") != workspace.run_dir(unnamed, "job")
