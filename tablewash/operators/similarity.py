@@ -117,29 +117,44 @@ def one_edit_links(keys: DataFrame, key: str = "name_key", min_length: int = 8)
     return cand.filter(F.levenshtein("a", "b") == 1)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each vertex of an undirected graph with the smallest vertex of its component.
-
-    ``edges`` has columns ``a`` and ``b``.  Labels spread by repeated joins
-    (each round, a vertex takes the smallest label among itself and its
-    neighbours) until no label changes; every round is written once so the
-    lineage stays short.  Returns ``vertex`` and ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each linked vertex of an undirected graph with the smallest vertex of its component.
+
+    ``edges`` has columns ``a`` and ``b``; links of a vertex to itself are left
+    out.  Each round ties every vertex's larger neighbours to its smallest
+    neighbour, then its smaller ones, until the components are stars.  That
+    takes about log(n) rounds even for a chain of n vertices.  Every round is
+    written once so the lineage stays short.  Returns ``vertex`` and
+    ``component``.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both, "edges")
-    labels = both.groupBy(F.col("a").alias("vertex")).agg(
-        F.least(F.min("b"), F.first("a")).alias("component"))
-    labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
-                  .groupBy(F.col("a").alias("vertex")).agg(F.min("component").alias("_n")))
-        nxt = materialize(labels.join(spread, "vertex", "left")
-                          .select("vertex", F.least("component", F.coalesce("_n", "component")).alias("component")),
-                          "labels")
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "vertex") \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
+    links = materialize(_downward(edges), "links")
+    before = None
+    while True:
+        mark = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if mark == before:
+            break
+        before = mark
+        links = materialize(_tie_smaller(_tie_larger(links)), "links")
+    roots = links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct links, each from its larger to its smaller vertex."""
+    return edges.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _tie_larger(links: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a vertex to the smallest among the vertex and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("_low"))
+    return _downward(both.join(lowest, "a").filter(F.col("b") > F.col("a"))
+                     .select(F.col("b").alias("a"), F.least("a", "_low").alias("b")))
+
+
+def _tie_smaller(links: DataFrame) -> DataFrame:
+    """Links every vertex and its smaller neighbours to the smallest of these."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("_low"))
+    return _downward(links.join(lowest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+                     .unionByName(lowest.select("a", F.col("_low").alias("b"))))
