@@ -38,7 +38,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = SLICE_BY
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated UTF-8 bytes of a string column and the n + 1 row bounds; a null is an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     if not len(column) or data is None or bounds[-1] == bounds[0]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.bytetext import Rolling, mix, slices, text_bytes
+from tablewash.llm.packedtext import compress_texts, text_of
 from tablewash.sources.workspace import materialize
 
 GRAM = 32
@@ -275,26 +276,6 @@ def _settle_edges(bodies: DataFrame, length: int) -> DataFrame:
     return bodies.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, "key long, copy int, start int, end int")
 
 
-def _compressed(texts: DataFrame) -> DataFrame:
-    """The texts as compressed bytes, to halve what the joins move."""
-    others = [name for name in texts.columns if name != "text"]
-
-    def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in batches:
-            raw = [(text or "").encode() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(name) for name in others], pa.array([codec.compress(t, asbytes=True) for t in raw], pa.binary()),
-                 pa.array([len(t) for t in raw], pa.int64())], names=[*others, "packed", "n_bytes"])
-
-    kinds = dict(texts.dtypes)
-    return texts.select(*others, "text").mapInArrow(press, ", ".join([*[f"`{c}` {kinds[c]}" for c in others], "packed binary, n_bytes long"]))
-
-
-def _text_of(packed: bytes, size: int) -> bytes:
-    return pa.Codec("zstd").decompress(packed, decompressed_size=size, asbytes=True) if size else b""
-
-
 def _numbered(documents: DataFrame) -> DataFrame:
     """Adds ``key``, the id with null as the lowest, and ``copy``, which tells different texts with one id apart."""
     rows = documents.select(
@@ -330,13 +311,13 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             rows = []
             for key, copy, packed, size, places in zip(*(batch.column(c).to_pylist() for c in ("key", "copy", "packed", "n_bytes", "places"))):
-                text = _text_of(packed, size)
+                text = text_of(packed, size)
                 rows += [(key, copy, p["start"], p["gram"], text[p["start"]:p["end"]]) for p in places]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()))], names=["key", "copy", "start", "gram", "body"])
 
     asked = found.filter("kind = 1").groupBy("key", "copy").agg(F.collect_list(F.struct("start", "end", "gram")).alias("places"))
-    bodies = _compressed(texts.select("key", "copy", "text")).join(asked, ["key", "copy"]).mapInArrow(
+    bodies = compress_texts(texts.select("key", "copy", "text")).join(asked, ["key", "copy"]).mapInArrow(
         cut, "key long, copy int, start int, gram long, body binary")
     edges = materialize(_settle_edges(bodies, length), "edges")
     spans = found.filter("kind = 0").select("key", "copy", "start", "end").unionByName(edges)
@@ -346,7 +327,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             kept, removed, runs = [], [], []
             for packed, size, own in zip(*(batch.column(c) for c in ("packed", "n_bytes", "spans"))):
-                text, size = _text_of(packed.as_py(), size.as_py()), size.as_py()
+                text, size = text_of(packed.as_py(), size.as_py()), size.as_py()
                 if own.is_valid:
                     edge = np.zeros(size + 1, dtype=np.int32)
                     places = own.values.to_numpy()
@@ -362,6 +343,6 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.binary()), batch.column("n_bytes"), pa.array(removed, pa.int64()),
                                               pa.array(runs, pa.int64())], names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    packed = _compressed(texts.select("key", "copy", "row", "text")).join(spans, ["key", "copy"], "left")
+    packed = compress_texts(texts.select("key", "copy", "row", "text")).join(spans, ["key", "copy"], "left")
     kind = dict(packed.dtypes)["row"]
     return packed.mapInArrow(strip, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")

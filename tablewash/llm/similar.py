@@ -22,13 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.bytetext import by_row, mix, shingles, slices, text_bytes
+from tablewash.llm.bytetext import SLICE_BYTES, by_row, mix, shingles, slices, text_bytes
+from tablewash.llm.packedtext import compress_texts, text_of
 from tablewash.operators.similarity import connected_components
 from tablewash.sources.workspace import materialize
 
 ORDERS = (1, 2, 3)
 #: A shingle is common if more than this share of the texts have it.
-COMMON_SHARE = 1 / 4096
+COMMON_SHARE = 1 / 16384
+#: Tables of up to so many short rows are sent to all tasks; longer ones are joined by shuffling.
+SENT_ROWS = 1_000_000
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -95,10 +98,10 @@ def _nodes(rows: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
 
 
-def _read_sets(texts: DataFrame, size: int, percent: int, orders, whole: bool) -> DataFrame:
-    """``doc_id``, ``node`` and ``n_shingles`` of every text, with its first prefix, or its set and other prefixes.
+def _read_heads(texts: DataFrame, size: int, percent: int, orders) -> DataFrame:
+    """``doc_id``, ``node``, ``n_shingles`` and the prefix under the first order of every text.
 
-    The first prefix is left out where an earlier text of the same batch has the same set.
+    The prefix is left out where an earlier text of the same batch has the same set.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,31 +111,57 @@ def _read_sets(texts: DataFrame, size: int, percent: int, orders, whole: bool) -
                 rows, found = shingles(*text_bytes(part.column(1)), size)
                 counts = np.bincount(rows, minlength=n)
                 nodes = _nodes(rows, found, n)
-                if whole:
-                    lists = [_lists(rows, found, n), *(_lists(*_heads(rows, found, counts, orders.value, k, percent), n) for k in ORDERS[1:])]
-                else:
-                    new = np.array([not (node in seen or seen.add(node)) for node in nodes.tolist()], dtype=bool)
-                    head_rows, head = _heads(rows, found, counts, orders.value, ORDERS[0], percent)
-                    lists = [_lists(head_rows[new[head_rows]], head[new[head_rows]], n)]
+                new = np.array([not (node in seen or seen.add(node)) for node in nodes.tolist()], dtype=bool)
+                head_rows, head = _heads(rows, found, counts, orders.value, ORDERS[0], percent)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(nodes), pa.array(counts.astype(np.int64)), *lists],
-                    names=["doc_id", "node", "n_shingles", *names])
+                    [part.column(0), pa.array(nodes), pa.array(counts.astype(np.int64)), _lists(head_rows[new[head_rows]], head[new[head_rows]], n)],
+                    names=["doc_id", "node", "n_shingles", "head"])
 
-    names = ["shingles", "second", "third"] if whole else ["head"]
-    return texts.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, node long, n_shingles long, " + ", ".join(f"{name} array<long>" for name in names))
+    return texts.mapInArrow(read, "doc_id long, node long, n_shingles long, head array<long>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _shared(pairs: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles stand twice with each pair's number."""
+    order = by_row(pairs, found)
+    pairs, found = pairs[order], found[order]
+    return np.bincount(pairs[1:][(pairs[1:] == pairs[:-1]) & (found[1:] == found[:-1])], minlength=n)
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """Marks a table of a few numbers a row to be sent to all tasks, if it is short enough."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
+def _links(pairs: DataFrame, texts: DataFrame, read: DataFrame, size: int, percent: int, orders) -> DataFrame:
+    """The pairs of nodes (a, b) that share a prefix shingle under the other orders too and whose sets are similar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight = np.cumsum(batch.column("a_bytes").to_numpy() + batch.column("b_bytes").to_numpy())
+            for cut in np.split(np.arange(len(batch)), np.searchsorted(weight, np.arange(SLICE_BYTES, weight[-1], SLICE_BYTES))) if len(batch) else []:
+                if not len(cut):
+                    continue
+                part, n = batch.slice(cut[0], len(cut)), len(cut)
+                both = pa.array([text_of(packed.as_py(), length.as_py()) for side in "ab" for packed, length in
+                                 zip(part.column(f"{side}_packed"), part.column(f"{side}_bytes"))], pa.binary())
+                rows, found = shingles(*text_bytes(both), size)
+                counts = np.bincount(rows, minlength=2 * n)
+                near = np.ones(n, dtype=bool)
+                for order in ORDERS[1:]:
+                    head_rows, head = _heads(rows, found, counts, orders.value, order, percent)
+                    near &= _shared(head_rows % n, head, n) > 0
+                kept = near[rows % n]
+                shared = _shared(rows[kept] % n, found[kept], n)
+                similar = near & (100 * shared >= percent * (counts[:n] + counts[n:] - shared))
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(similar))
+
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    chosen = materialize(read.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared_nodes")
+    wanted = materialize(compress_texts(texts.join(_small(chosen), "doc_id").select("node", "text")), "compared_texts")
+
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("shingles", "second", "third")])
+        return wanted.select(F.col("node").alias(name), F.col("packed").alias(f"{name}_packed"), F.col("n_bytes").alias(f"{name}_bytes"))
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    near = F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    union = F.size("a_shingles") + F.size("b_shingles") - shared
-    return both.filter(F.when(near, 100 * shared >= percent * union).otherwise(False)).select("a", "b")
+    return side("a").join(_small(pairs), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
 
 def _could_match(n: Column, other: Column, before: Column, percent: int) -> Column:
@@ -155,23 +184,24 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     context = documents.sparkSession.sparkContext
     orders = context.broadcast(_Orders(common_shingles(texts, words)))
-    read = materialize(_read_sets(texts, words, percent, orders, whole=False), "shingle_heads")
-
-    members = read.filter(F.size("head") > 0).select("node", "n_shingles", F.posexplode("head").alias("place", "shingle"))
-    # The place decides; part of the node's number makes the choice the same for both columns.
-    rank = F.shiftleft(F.col("place").cast("long"), 32) + F.col("node").bitwiseAND(F.lit((1 << 32) - 1))
-    leaders = members.groupBy("shingle").agg(F.count("*").alias("times"), F.min_by("node", rank).alias("leader"),
-                                             F.min("place").alias("leader_place"))
-    shared = materialize(members.join(leaders.filter(F.col("times") > 1), "shingle"), "shared_heads")
-
-    wanted = shared.filter(F.col("node") != F.col("leader"))
+    read = materialize(_read_heads(texts, words, percent, orders), "shingle_heads")
+
+    # The place comes first in the rank, so the leader has the fewest shingles before the shared one.
+    rank = F.shiftleft(F.col("place").cast("long"), 40) + F.shiftrightunsigned("node", 24)
+    members = read.select("node", "n_shingles", F.posexplode("head").alias("place", "shingle")).withColumn("rank", rank)
+    first = members.groupBy("shingle").agg(F.count("*").alias("times"), F.min("rank").alias("first")).filter("times > 1")
+    often = materialize(members.join(first.select("shingle", "first"), "shingle"), "frequent_heads")
+    leaders = often.filter(F.col("rank") == F.col("first")).groupBy("shingle").agg(
+        F.min(F.struct("node", "n_shingles", "place")).alias("leader"))
+    shared = materialize(often.drop("rank", "first").join(leaders, "shingle").select(
+        "shingle", "node", "n_shingles", "place", F.col("leader.node").alias("leader"),
+        F.col("leader.n_shingles").alias("leader_size"), F.col("leader.place").alias("leader_place")), "shared_heads")
+
+    led = (F.col("node") != F.col("leader")) & _could_match(
+        F.col("n_shingles"), F.col("leader_size"), F.col("place") + F.col("leader_place"), percent)
     reach = (100 - percent) * F.col("n_shingles") >= percent * (F.col("place") + F.col("leader_place"))
-    first_pairs = materialize(wanted.filter(reach).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "leader_pairs")
-    involved = wanted.select("node").unionByName(wanted.select(F.col("leader").alias("node"))).distinct()
-    keepers = read.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = materialize(_read_sets(texts.join(keepers, "doc_id"), words, percent, orders, whole=True)
-                       .dropDuplicates(["node"]), "shingle_sets")
-    links = materialize(_links(first_pairs, sets, percent), "leader_links")
+    first_pairs = materialize(shared.filter(led).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "leader_pairs")
+    links = materialize(_links(first_pairs, texts, read, words, percent, orders), "leader_links")
     parts = materialize(connected_components(links), "leader_components")
 
     def with_part(rows: DataFrame, node: str, part: str) -> DataFrame:
@@ -185,7 +215,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         (F.col("part") != F.col("a_part"))
         & _could_match(F.col("n_shingles"), F.col("a_size"), F.col("place") + F.col("a_place"), percent))
     rest = materialize(rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "other_pairs")
-    more = materialize(_links(rest, sets, percent), "other_links")
+    more = materialize(_links(rest, texts, read, words, percent, orders), "other_links")
     groups = materialize(connected_components(links.unionByName(more)), "components")
 
     grouped = (read.join(groups.withColumnRenamed("vertex", "node"), "node", "left")
