@@ -150,7 +150,7 @@ def test_fingerprints_tell_edits_from_other_texts(documents, nothing, rows):
 
 def test_nearest_vectors_match_all_distances(spark):
     draw = np.random.default_rng(9)
-    vectors = [(k, draw.normal(0, 10.0 ** draw.integers(-2, 3), 5).round(2).tolist()) for k in range(300)]
+    vectors = [(k, draw.normal(0, 10.0 ** draw.integers(-2, 3), 5).tolist()) for k in range(300)]
     vectors += [(300, vectors[7][1]), (301, None), (302, [0.0] * 5), (303, [float("nan")] * 5), (304, [1.0, None, 1.0, 1.0, 1.0]), vectors[3]]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(4)
     found = nearest(table, table.filter("vec_id % 50 = 0"), 10).collect()
