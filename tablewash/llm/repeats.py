@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.bytetext import Rolling, mix, slices, text_bytes
+from tablewash.llm.bytetext import BLOCK_BYTES, Rolling, mix, slices, text_bytes
 from tablewash.llm.packedtext import compress_texts, text_of
 from tablewash.sources.workspace import materialize
 
@@ -95,7 +95,7 @@ def _spans(kind: int, found: np.ndarray, length: int) -> pa.RecordBatch:
 def _settle_equal(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Spans of kind 0, which an earlier equal stretch covers, and of kind 1, which have a different one with their gram."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (block for whole in batches for block in slices(whole, most_bytes=BLOCK_BYTES)):
             parts = []
             for part in slices(batch):
                 rows, starts, windows, grams, bodies = stretches(*text_bytes(part.column(2)), length)

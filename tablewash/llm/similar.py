@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.bytetext import SLICE_BYTES, by_row, mix, shingles, slices, text_bytes
+from tablewash.llm.bytetext import BLOCK_BYTES, SLICE_BYTES, by_row, mix, shingles, slices, text_bytes
 from tablewash.llm.packedtext import compress_texts, text_of
 from tablewash.operators.similarity import connected_components
 from tablewash.sources.workspace import materialize
@@ -42,7 +42,7 @@ def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     text over that share, however many texts there are.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (block for whole in batches for block in slices(whole, most_bytes=BLOCK_BYTES)):
             found = [shingles(*text_bytes(part.column(0)), size)[1] for part in slices(batch)]
             kinds, times = np.unique(np.concatenate(found), return_counts=True)
             often = times >= max(2, COMMON_SHARE / 2 * len(batch))
