@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.jobs.cleaning import cleaned_layoffs
 from tablewash.plans import estimates
-from tablewash.sources.layoffs import REPORT_NAMES, read_layoffs, table_path
+from tablewash.sources.layoffs import REPORT_NAMES, read_layoffs
 
 # Share of raw reports drawn for review, and the seed that makes the draw repeatable.
 REVIEW_FRACTION = 0.01
@@ -30,8 +30,11 @@ def approx_laid_off_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About one percent of raw reports, drawn independently per row (copies included)."""
-    raw = spark.read.parquet(table_path(data_dir, "layoffs")).select(
-        *REPORT_NAMES, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    kept = estimates.sample_rows(raw, REVIEW_FRACTION, REVIEW_SEED, [F.col("_file"), F.col("_row")])
-    return kept.select(*REPORT_NAMES)
+    """About one percent of raw reports, drawn independently per row.
+
+    The draw depends on a report's values and its number among equal ones, so
+    it stays the same however the table is stored.
+    """
+    counted = read_layoffs(spark, data_dir).select(*REPORT_NAMES).groupBy(*REPORT_NAMES).count()
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))))
+    return estimates.sample_rows(rows, REVIEW_FRACTION, REVIEW_SEED, [*REPORT_NAMES, "_copy"]).select(*REPORT_NAMES)

@@ -126,6 +126,8 @@ def sort_rows(df: DataFrame, *cols: str | int, collation: str | None = CI_AI) ->
         if name in strings:
             order.append(text_key(col, order_collation(collation)).asc_nulls_first())
         order.append(col.asc_nulls_first())
+    # Rows that tie are spread over tasks by their hash, so one common value does not fill a single task.
+    order.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df.orderBy(*order)
 
 

@@ -202,22 +202,16 @@ def _merge(new_rows: DataFrame, state_dir: str, log: list[tuple], marks: list[tu
 
 def merge_batches(raw: DataFrame, batches: DataFrame, state_dir: str,
                   batch_ids: Sequence[int] | None = None, collation: str | None = CI_AI) -> DataFrame:
-    """Merge the given (or all pending) batches into the cleaned table under ``state_dir``.
+    """Merge the given (or all) batches into the cleaned table under ``state_dir``.
 
-    Batches already in the log are skipped.  Returns the cleaned table of the
-    committed version.
+    Every row counts, also one delivered later under a batch id that was merged
+    before; rows that the table has already change nothing.  Returns the cleaned
+    table of the committed version.
     """
-    spark = raw.sparkSession
-    log = _log(spark, state_dir)
-    applied = {int(ident) for kind, ident, *_ in log if kind == "batch"}
-    if batch_ids is None:
-        # Batch ids are delivery metadata (one per delivery).
-        batch_ids = [int(r[0]) for r in batches.select("batch_id").distinct().collect()]
-    pending_ids = sorted({int(b) for b in batch_ids} - applied)
-    if not pending_ids and _committed(log) is not None:
-        return _table(spark, log, state_dir)
-    pending = batches.filter(F.col("batch_id").isin(pending_ids))
-    return _merge(pending, state_dir, log, [("batch", b) for b in pending_ids], raw=raw, collation=collation)
+    log = _log(raw.sparkSession, state_dir)
+    if batch_ids is not None:
+        batches = batches.filter(F.col("batch_id").isin([int(b) for b in batch_ids]))
+    return _merge(batches, state_dir, log, [("batch", int(b)) for b in sorted(set(batch_ids or []))], raw=raw, collation=collation)
 
 
 def merge_epoch(rows: DataFrame, state_dir: str, epoch: int, collation: str | None = CI_AI) -> DataFrame:

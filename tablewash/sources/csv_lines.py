@@ -24,12 +24,13 @@ from tablewash.sources.layoffs import REPORT_COLUMNS, REPORT_NAMES
 
 HEADER = ",".join(REPORT_NAMES)
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# Repeated groups give nothing back (*+), so a long field or line needs no deeper stack.
+_QUOTED = r'"(?:[^"]|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",][^,]*|)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*\z"
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NINE_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{8}}\z"
-_UNTERMINATED = rf'^(?:{_FIELD},)*"(?:[^"]|"")*\z'
-_TEXT_AFTER_QUOTE = rf'^(?:{_FIELD},)*{_QUOTED}[^,]'
+_UNTERMINATED = rf'^(?:{_FIELD},)*+"(?:[^"]|"")*+\z'
+_TEXT_AFTER_QUOTE = rf'^(?:{_FIELD},)*+{_QUOTED}[^,]'
 # One match per field of a well-formed line.
 _EACH_FIELD = rf'(?<=^|,)({_QUOTED}|[^",][^,]*|)'
 _INTEGER = r"^-?[0-9]+\z"

@@ -2,15 +2,13 @@
 
 Tables are Parquet directories under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``, or the folder set with ``setCheckpointDir``), never
-a machine-local temporary folder.  Only when the session names no such folder
-(a local run or a test) does the library create one and register it as the
-session's checkpoint folder.  Every job run
+a machine-local temporary folder.  When the session names no such folder, one
+in its warehouse is registered as the session's checkpoint folder.  Every job run
 writes under a fresh sub-folder, so runs never collide and nothing is deleted.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up here only if the session names none."""
     path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        # The setting is fixed once the session starts; register a local folder instead.
-        path = tempfile.mkdtemp(prefix="tablewash-")
+        # The warehouse is shared by the whole cluster too.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tablewash-checkpoints"
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir() or path
     elif not spark.sparkContext.getCheckpointDir():

@@ -35,10 +35,15 @@ from tablewash.sources.csv_lines import classify_lines
 from tablewash.sources.layoffs import REPORT_NAMES, report_columns
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream.  ``path`` is a landing folder or a glob of files."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream.  ``path`` is a landing folder or a glob of files.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_trigger``.
+    """
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def _committed(spark: SparkSession, folder: str) -> DataFrame:

@@ -268,6 +268,8 @@ def test_workspace_registers_a_folder_only_when_none_is_named():
             self.value = value
 
         def get(self, key, default=None):
+            if key == "spark.sql.warehouse.dir":
+                return "/shared/warehouse"
             return self.value if key == "spark.checkpoint.dir" and self.value else default
 
     class Context:
@@ -288,5 +290,22 @@ def test_workspace_registers_a_folder_only_when_none_is_named():
     assert workspace.shared_dir(named) == "/shared/checkpoints"
     unnamed = Session(None)
     first = workspace.shared_dir(unnamed)
-    assert first.startswith("file:") and workspace.shared_dir(unnamed) == first
+    assert first.startswith("file:/shared/warehouse/") and workspace.shared_dir(unnamed) == first
     assert workspace.run_dir(unnamed, "job") != workspace.run_dir(unnamed, "job")
+
+
+def test_long_csv_lines_are_classified(spark):
+    """Long made-up lines: a quoted field, an open quote, and nothing but commas."""
+    lines = [f'{"x" * 9},"{"a" * 200_000}",,,,,,,', '"' + "a" * 200_000, "," * 50_000]
+    rows = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.source_line: (r.status, r.reason) for r in classify_lines(rows).select("source_line", "status", "reason").collect()}
+    assert found == {0: ("good", None), 1: ("bad", "unterminated_quote"), 2: ("bad", "field_count")}
+
+
+def test_rows_delivered_later_under_a_merged_batch_are_kept(spark, sf_small):
+    state_dir = fresh(spark)
+    raw = spark.read.parquet(f"{sf_small}/layoffs.parquet").limit(20)
+    batches = spark.read.parquet(f"{sf_small}/layoff_batches.parquet").limit(40).withColumn("batch_id", F.lit(1).cast("long"))
+    batches = batches.withColumn("company", F.concat(F.lit("Later "), F.monotonically_increasing_id()))
+    batch_plan.merge_batches(raw, batches.limit(1), state_dir, [1])
+    assert batch_plan.merge_batches(raw, batches, state_dir, [1]).filter("company LIKE 'Later %'").count() > 1
