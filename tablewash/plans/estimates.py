@@ -2,8 +2,8 @@
 
 Distinct counts and quantiles use Spark's mergeable sketches (HyperLogLog++,
 and the summary behind ``percentile_approx``), so each partition builds a
-small sketch and only sketches are shuffled.  The duplicate share counts
-exactly over a sample of row fingerprints.
+small sketch and only sketches are shuffled.  The duplicate share compares the
+row count with such an estimate of the distinct rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 # Relative standard error of the distinct counts (HyperLogLog++; 2^13 registers).
 DISTINCT_RSD = 0.015
-# Rows whose fingerprints are examined when estimating the duplicate share.
-DUPLICATE_SAMPLE_ROWS = 2_000_000
+# Distinct rows are estimated in so many slices of their fingerprints, each with a sketch of 2^14 registers;
+# the errors of the slices largely cancel, which leaves about 0.1% of the distinct rows.
+DISTINCT_SLICES = 64
+SLICE_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -38,24 +40,20 @@ def row_fingerprint(df: DataFrame) -> Column:
     return F.xxhash64(*parts)
 
 
-def approx_duplicate_share(df: DataFrame, sample_rows: int = DUPLICATE_SAMPLE_ROWS) -> DataFrame:
+def approx_duplicate_share(df: DataFrame) -> DataFrame:
     """The exact row count and an estimate of the share of surplus exact copies.
 
-    Copies share a fingerprint, so sampling by fingerprint keeps each group of
-    copies whole: the surplus share of the sample estimates that of the table.
-    About ``sample_rows`` rows are examined (all of them in a smaller table), and
-    only their 8-byte fingerprints are shuffled, never the rows.
+    Copies share a fingerprint, so the rows beyond the estimated number of
+    distinct fingerprints are surplus.  One scan builds the sketches, and only
+    they are shuffled, spread over the slices.  An empty table has a share of 0.
     """
     fp = df.select(row_fingerprint(df).alias("_fp"))
-    n_rows = fp.count()
-    keep = min(1.0, sample_rows / n_rows) if n_rows else 1.0
-    scale = 1 << 30
-    sample = fp.filter(F.pmod(F.col("_fp"), F.lit(scale)) < F.lit(int(keep * scale))) if keep < 1.0 else fp
-    groups = sample.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
-    est = groups.agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    share = F.when(F.col("_rows") > 0, (F.col("_rows") - F.col("_distinct")) / F.col("_rows")) \
-        .otherwise(F.lit(0.0))
-    return est.select(F.lit(n_rows).cast("bigint").alias("n_rows"), share.cast("double").alias("surplus_share"))
+    slices = fp.groupBy(F.pmod("_fp", F.lit(DISTINCT_SLICES)).alias("_slice")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_fp", F.lit(SLICE_SKETCH_BITS))).alias("_distinct"))
+    total = slices.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"), F.sum("_distinct").alias("_distinct"))
+    share = F.when(F.col("n_rows") > 0, F.greatest(F.lit(0.0), 1 - F.col("_distinct") / F.col("n_rows"))).otherwise(F.lit(0.0))
+    return total.select(F.col("n_rows").cast("bigint").alias("n_rows"), share.cast("double").alias("surplus_share"))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float] = (0.5, 0.9, 0.99),

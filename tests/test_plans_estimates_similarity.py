@@ -6,13 +6,16 @@ import math
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI_FOLDED
 from tablewash.jobs import cleaning, estimates, inspect
 from tablewash.operators.similarity import connected_components, near_duplicate_pairs, one_edit_links
+from tablewash.operators.rows import sort_rows
 from tablewash.plans.cleaning import clean_layoffs
 from tablewash.plans.predict import holdout_accuracy
+from tablewash.plans.reports import distinct_values
 from tablewash.sources.layoffs import read_layoffs
 
 
@@ -35,6 +38,14 @@ def test_filters_reach_the_parquet_scan(spark, sf_small):
     assert "ReadSchema: struct<company:string,industry:string,total_laid_off:int,date:string>" in plan
 
 
+def test_sorted_results_keep_their_order(spark):
+    values = ["b", None, "\u00c1", "c", "a", "B", " z", None, "", "b"]
+    df = spark.createDataFrame([(v, k) for k, v in enumerate(values)], "industry string, n int").repartition(5)
+    assert [r.industry for r in sort_rows(df, "industry").collect()] == [
+        None, None, "", " z", "a", "\u00c1", "B", "b", "b", "c"]
+    assert [r.industry for r in distinct_values(df, "industry").collect()] == [None, "", " z", "a", "B", "c"]
+
+
 def test_distinct_estimates_within_five_percent(spark, data_root):
     for folder in ("sf0.001", "odd"):
         d = os.path.join(data_root, folder)
@@ -44,8 +55,9 @@ def test_distinct_estimates_within_five_percent(spark, data_root):
             assert abs(r.approx_distinct - exact) <= 0.05 * exact
 
 
-def test_duplicate_share_within_ten_percent(spark, data_root):
-    d = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_duplicate_share_within_ten_percent(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
     r = estimates.approx_duplicate_share(spark, d).collect()[0]
     n, distinct = duckdb.connect().execute(
         f"SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM '{d}/layoffs.parquet')) "
