@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablewash.jobs.exports import clean_layoff_exports
 from tablewash.plans import batches as batch_plan
 from tablewash.plans.cleaning import clean_layoffs
 from tablewash.plans.exports import load_exports
@@ -309,3 +311,25 @@ def test_rows_delivered_later_under_a_merged_batch_are_kept(spark, sf_small):
     batches = batches.withColumn("company", F.concat(F.lit("Later "), F.monotonically_increasing_id()))
     batch_plan.merge_batches(raw, batches.limit(1), state_dir, [1])
     assert batch_plan.merge_batches(raw, batches, state_dir, [1]).filter("company LIKE 'Later %'").count() > 1
+
+
+def test_exports_are_parsed_and_cleaned(spark, tmp_path):
+    # Companies and lines are made up for this test; the last two lines are bad on purpose.
+    lines = [
+        HEADER,
+        'Acorn,Oslo,CryptoCurrency,12,0.1,3/6/2023,Seed,Norway.,5',
+        'Acorn,Oslo,CryptoCurrency,12,0.1,3/6/2023,Seed,Norway.,5',
+        'Acorn,Bergen,,,0.2,12/31/2022,Seed,Norway,',
+        '"Birch, Inc",Rome,Retail,"7",,1/2/2024,,Italy,9',
+        'Cedar,Rome,Retail,,,1/2/2024,,Italy,9',
+        'Elm,Rome,Retail,1,,1/2/2024,,Italy',
+        'not a report',
+    ]
+    spark.createDataFrame([("a.csv", k, line) for k, line in enumerate(lines, 1)],
+                          "file_name string, line_no int, line string").write.parquet(f"{tmp_path}/layoff_csv_lines.parquet")
+    found = {tuple(r) for r in clean_layoff_exports(spark, str(tmp_path)).select(*REPORT_NAMES).collect()}
+    assert found == {
+        ("Acorn", "Oslo", "Crypto", 12, "0.1", date(2023, 3, 6), "Seed", "Norway", 5),
+        ("Acorn", "Bergen", "Crypto", None, "0.2", date(2022, 12, 31), "Seed", "Norway", None),
+        ("Birch, Inc", "Rome", "Retail", 7, None, date(2024, 1, 2), None, "Italy", 9),
+    }
