@@ -335,3 +335,24 @@ def industry_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame
     for f in folds[1:]:
         out = out.unionByName(f)
     return out.select("fold", "n", "model_accuracy", "baseline_accuracy")
+
+
+def company_layoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's rounds of layoffs, their size and the days between them."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    return analysis.company_layoff_rounds(cleaned, collation=coll)
+
+
+COMPANY_ROUNDS_SQL = f"""
+WITH c AS (
+  SELECT *, lower(strip_accents(company)) AS ck, min(company) OVER (PARTITION BY lower(strip_accents(company))) AS name
+  FROM ({CLEANED_REPORTS_SQL}) WHERE company IS NOT NULL AND date IS NOT NULL),
+g AS (SELECT *, date - lag(date) OVER (PARTITION BY ck ORDER BY date) AS gap FROM c),
+r AS (SELECT *, sum(CASE WHEN gap <= 30 THEN 0 ELSE 1 END)
+        OVER (PARTITION BY ck ORDER BY date RANGE UNBOUNDED PRECEDING)::INTEGER AS round_no FROM g),
+t AS (SELECT ck, name, round_no, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS n_reports,
+        sum(total_laid_off)::BIGINT AS total_laid_off FROM r GROUP BY ALL)
+SELECT name AS company, round_no, first_date, last_date, n_reports, total_laid_off,
+       (first_date - lag(last_date) OVER (PARTITION BY ck ORDER BY round_no))::INTEGER AS days_since_previous
+FROM t
+"""

@@ -70,3 +70,22 @@ def laid_off_by_group(cleaned: DataFrame, col: str, collation: str | None = CI_A
                  F.count(F.lit(1)).alias("n_reports"),
                  F.sum("total_laid_off").cast("bigint").alias("total_laid_off"))
             .drop("_g"))
+
+
+def company_layoff_rounds(cleaned: DataFrame, gap_days: int = 30, collation: str | None = CI_AI) -> DataFrame:
+    """Each company's rounds of layoffs; a report more than ``gap_days`` after the one before starts a new round.
+
+    Reports are first added up per company and day, so that a company's window
+    holds at most one row per day, however many reports it has.
+    """
+    days = (cleaned.filter(F.col("company").isNotNull() & F.col("date").isNotNull())
+            .groupBy(text_key(F.col("company"), collation).alias("_c"), "date")
+            .agg(F.min("company").alias("company"), F.count(F.lit(1)).alias("n"), F.sum("total_laid_off").alias("total")))
+    company = Window.partitionBy("_c")
+    by_date = company.orderBy("date")
+    days = (days.withColumn("company", F.min("company").over(company))
+            .withColumn("gap", F.datediff("date", F.lag("date").over(by_date)))
+            .withColumn("round_no", F.sum(F.when(F.col("gap") <= gap_days, 0).otherwise(1)).over(by_date).cast("int")))
+    return days.groupBy("_c", "company", "round_no").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("n").alias("n_reports"),
+        F.sum("total").cast("bigint").alias("total_laid_off"), F.min_by("gap", "date").alias("days_since_previous")).drop("_c")

@@ -153,3 +153,30 @@ def test_matcher_merges_rewritten_reports_and_keeps_distinct_events(spark):
     acme = [r for r in out if r.company.strip().lower().startswith("acm")]
     assert len(acme) == 1 and acme[0].n_reports == 4
     assert len([r for r in out if r.company == "Bolt"]) == 2
+
+
+def test_matcher_finds_several_events_of_a_company_on_one_day(spark):
+    from tablewash.plans.matching import merge_same_events
+    from tablewash.sources.layoffs import RAW_SCHEMA
+    # Made-up reports: two layoffs on one day, each written several ways, and copies without a company or date.
+    here = [("Acme", "Oslo", "Food", 70, "0.10", "3/6/2023", "Seed", "Norway", 5),
+            ("ACME", "oslo", "Food", 70, "10%", "2023-03-06", None, "Norway.", 5),
+            ("Acme ", "Oslo", None, 70, None, "3/6/23", "Seed", "Norway", 5)]
+    there = [("Acme", "Pune", "Food", 400, "0.5", "3/6/2023", "Seed", "India", 5),
+             ("Acme", "pune", "Food", 400, "50%", "03/06/2023", "Seed", "India", 5),
+             ("Acmé", "Pune", "Food", 400, "0.50", "2023-03-06", "Seed", "India.", None)]
+    nameless = [(None, "Rome", "Data", 7, "0.1", "5/5/2022", "Seed", "Italy", 1), (None, "ROME", "Data", 7, "0.1", "5/5/2022", "Seed", "Italy", 1),
+                ("Bolt", "Rome", "Data", 7, "0.1", None, "Seed", "Italy", 1), ("bolt", "Rome", "Data", 7, "0.1", None, "Seed", "Italy", 1)]
+    out = merge_same_events(spark.createDataFrame(here + there + nameless, RAW_SCHEMA)).collect()
+    assert sorted((r.company or "", r.location.lower(), r.n_reports) for r in out) == [
+        ("", "rome", 2), ("Acme", "oslo", 3), ("Acme", "pune", 3), ("Bolt", "rome", 2)]
+
+
+def test_matcher_leaves_no_two_equal_reports(spark, sf_small):
+    from tablewash.jobs import batches
+    from tablewash.operators.duplicates import drop_duplicate_rows
+    from tablewash.sources.layoffs import REPORT_NAMES, read_batches, read_layoffs, report_columns
+    events = batches.learned_duplicate_matcher(spark, sf_small).checkpoint()
+    raw = read_layoffs(spark, sf_small).unionByName(report_columns(read_batches(spark, sf_small)))
+    assert events.agg(F.sum("n_reports")).first()[0] == raw.count()
+    assert drop_duplicate_rows(events.select(*REPORT_NAMES)).count() == events.count() < drop_duplicate_rows(raw).count()
