@@ -10,7 +10,11 @@ pairs.
 Only which texts hang together is asked for, so a group of copies isn't
 expanded into pairs.  Texts with equal sets are one node.  Every node is first
 compared with the leading node of each prefix shingle it has; then only nodes
-that this left in different components are compared with each other.
+that this left in different components are compared with each other.  Of these,
+pairs whose sets differ too much by their marks are dropped before any text is
+fetched: a set's marks say for each of a few hundred bins whether it holds an
+odd number of shingles there, so two sets differ in at least as many shingles
+as their marks differ in bins.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from tablewash.sources.workspace import materialize
 ORDERS = (1, 2, 3)
 #: A shingle is common if more than this share of the texts have it.
 COMMON_SHARE = 1 / 16384
+#: A set's marks are so many 64-bit words.
+MARK_WORDS = 8
 #: Tables of up to so many short rows are sent to all tasks; longer ones are joined by shuffling.
 SENT_ROWS = 1_000_000
 
@@ -98,8 +104,21 @@ def _nodes(rows: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
 
 
+def _marks(rows: np.ndarray, found: np.ndarray, n: int) -> pa.Array:
+    """Each row's marks: one bit per bin, set where the row has an odd number of shingles."""
+    bins, words = 64 * MARK_WORDS, []
+    place = (mix(found ^ np.uint64(77)) % np.uint64(bins)).astype(np.int64)
+    for start in range(0, n, 1024):
+        some = slice(*np.searchsorted(rows, [start, min(start + 1024, n)]))
+        size = min(1024, n - start)
+        odd = np.bincount((rows[some] - start) * bins + place[some], minlength=size * bins) & 1
+        words.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    ends = np.arange(0, n * MARK_WORDS + 1, MARK_WORDS, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words) if words else np.zeros(0, np.int64)))
+
+
 def _read_heads(texts: DataFrame, size: int, percent: int, orders) -> DataFrame:
-    """``doc_id``, ``node``, ``n_shingles`` and the prefix under the first order of every text.
+    """``doc_id``, ``node``, ``n_shingles``, marks and the prefix under the first order of every text.
 
     The prefix is left out where an earlier text of the same batch has the same set.
     """
@@ -114,10 +133,10 @@ def _read_heads(texts: DataFrame, size: int, percent: int, orders) -> DataFrame:
                 new = np.array([not (node in seen or seen.add(node)) for node in nodes.tolist()], dtype=bool)
                 head_rows, head = _heads(rows, found, counts, orders.value, ORDERS[0], percent)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(nodes), pa.array(counts.astype(np.int64)), _lists(head_rows[new[head_rows]], head[new[head_rows]], n)],
-                    names=["doc_id", "node", "n_shingles", "head"])
+                    [part.column(0), pa.array(nodes), pa.array(counts.astype(np.int64)), _lists(head_rows[new[head_rows]], head[new[head_rows]], n),
+                     _marks(rows, found, n)], names=["doc_id", "node", "n_shingles", "head", "marks"])
 
-    return texts.mapInArrow(read, "doc_id long, node long, n_shingles long, head array<long>")
+    return texts.mapInArrow(read, "doc_id long, node long, n_shingles long, head array<long>, marks array<long>")
 
 
 def _shared(pairs: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
@@ -170,6 +189,12 @@ def _could_match(n: Column, other: Column, before: Column, percent: int) -> Colu
             & ((100 + percent) * before <= (100 - percent) * (n + other)))
 
 
+def _differ_little(marks: Column, other: Column, total: Column, percent: int) -> Column:
+    """Whether sets with these marks and ``total`` shingles together can be similar."""
+    bins = sum((F.bit_count(marks[k].bitwiseXOR(other[k])) for k in range(MARK_WORDS)), F.lit(0))
+    return (100 + percent) * bins <= (100 - percent) * total
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -208,12 +233,17 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         named = parts.select(F.col("vertex").alias(node), F.col("component").alias(part))
         return rows.join(named, node, "left").withColumn(part, F.coalesce(part, node))
 
-    placed = with_part(with_part(shared.filter(reach), "node", "part"), "leader", "leader_part")
+    placed = materialize(with_part(with_part(shared.filter(reach), "node", "part"), "leader", "leader_part"), "placed_heads")
+    split = placed.filter(F.col("part") != F.col("leader_part")).select("shingle").distinct()
+    placed = placed.join(split, "shingle", "left_semi")
+    marks = read.join(placed.select("node").distinct(), "node").groupBy("node").agg(F.first("marks").alias("marks"))
+    placed = materialize(placed.join(marks, "node"), "split_heads")
     apart = placed.filter(F.col("part") != F.col("leader_part")).select(
-        "shingle", F.col("node").alias("a"), F.col("n_shingles").alias("a_size"), F.col("place").alias("a_place"), F.col("part").alias("a_part"))
+        "shingle", F.col("marks").alias("a_marks"), F.col("node").alias("a"), F.col("n_shingles").alias("a_size"), F.col("place").alias("a_place"), F.col("part").alias("a_part"))
     rest = placed.filter(F.col("node") != F.col("leader")).join(apart, "shingle").filter(
         (F.col("part") != F.col("a_part"))
-        & _could_match(F.col("n_shingles"), F.col("a_size"), F.col("place") + F.col("a_place"), percent))
+        & _could_match(F.col("n_shingles"), F.col("a_size"), F.col("place") + F.col("a_place"), percent)
+        & _differ_little(F.col("marks"), F.col("a_marks"), F.col("n_shingles") + F.col("a_size"), percent))
     rest = materialize(rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "other_pairs")
     more = materialize(_links(rest, texts, read, words, percent, orders), "other_links")
     groups = materialize(connected_components(links.unionByName(more)), "components")

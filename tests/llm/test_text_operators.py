@@ -206,3 +206,16 @@ def test_quality_scores_on_held_out_texts(spark, sf_mid):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "a" * 50_000)], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
     assert score_quality(odd.limit(0), model).count() == 0
+
+
+def test_marks_never_differ_in_more_bins_than_sets_in_shingles():
+    from tablewash.llm.similar import MARK_WORDS, _marks
+    draw = np.random.default_rng(5)
+    common = draw.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common[:k % 301], draw.integers(0, 1 << 63, k % 7, dtype=np.uint64)])) for k in range(2100)]
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    marks = _marks(rows, np.concatenate(sets), len(sets)).to_pylist()
+    assert all(len(m) == MARK_WORDS for m in marks) and not any(marks[0])
+    for a, b in draw.integers(0, len(sets), (500, 2)):
+        bins = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(marks[a], marks[b]))
+        assert bins <= len(np.setxor1d(sets[a], sets[b]))
