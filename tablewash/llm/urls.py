@@ -6,25 +6,26 @@ probability of a character after its context mixes the counts of the longest
 context with those of ever shorter ones, more the oftener a context was seen
 (Witten-Bell smoothing).  A URL's score is the difference of its two
 log-likelihoods per character, and the threshold is set on the scores of the
-URLs that rules decide.
+URLs that rules decide.  The counts are a table with a row for each string of
+``ORDER`` + 1 characters, so the models grow with the URLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.bytetext import mix, slices, text_bytes
+from tablewash.llm.bytetext import slices, text_bytes
+from tablewash.sources.workspace import materialize
 
 ORDER = 5
-#: Counts are kept in so many cells for each model and context length, so a model's size is fixed.
-CELLS = 1 << 17
+#: Bits for each character of a gram: a byte's value plus 1.
+BITS = 9
 SCORE_BINS = 400
 SCORE_RANGE = 4.0
 
@@ -53,85 +54,101 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
     return rule, verdict
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For context lengths 0 to ORDER: cells of each character's context, and of context with character."""
+def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each character with the ORDER before it as one number, the oldest in the highest bits; 0 stands before a text."""
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    context = np.zeros(len(data), dtype=np.uint64)
-    for length in range(ORDER + 1):
-        if length:
-            before = np.where(place >= length, np.roll(data, length), 0).astype(np.uint64)
-            context = mix(context * np.uint64(257) + before + np.uint64(1))
-        joint = mix(context ^ (data.astype(np.uint64) + np.uint64(1) << np.uint64(40)))
-        yield (context % np.uint64(CELLS)).astype(np.int64), (joint % np.uint64(CELLS)).astype(np.int64)
+    grams = np.zeros(len(data), dtype=np.int64)
+    for back in range(ORDER, -1, -1):
+        grams = grams << BITS | np.where(place >= back, np.roll(data, back).astype(np.int64) + 1, 0)
+    return grams
+
 
+def _blocks(pages: DataFrame) -> DataFrame:
+    """Packs the rows of ``pages`` by the thousands: ``block``, a number, and ``packed``, the rows."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "url"):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(part)
+                yield pa.RecordBatch.from_pydict({"packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-@dataclass
-class CharacterModel:
-    """Counts by context length and cell: of contexts, of different characters after them, of both together."""
+    return materialize(pages.mapInArrow(pack, "packed binary").withColumn("block", F.monotonically_increasing_id()), "url_blocks")
 
-    contexts: np.ndarray
-    kinds: np.ndarray
-    joints: np.ndarray
 
-    def log_likelihood(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Mean log-probability of each text's characters; 0 for an empty text."""
-        chance = np.full(len(data), 1 / 256)
-        for length, (context, joint) in enumerate(_contexts(data, bounds)):
-            seen, kinds = self.contexts[length][context], np.maximum(self.kinds[length][context], 1)
-            chance = (np.minimum(self.joints[length][joint], seen) + kinds * chance) / (seen + kinds)
-        total = np.concatenate([[0], np.cumsum(np.log(chance))])
-        return (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
-def fit_models(examples: DataFrame) -> dict[str, CharacterModel]:
-    """A model for each verdict, counted over all rows of ``examples`` (url, verdict allow or block)."""
+def _count(blocks: DataFrame) -> DataFrame:
+    """How often each block's URLs have each gram: those that rules ``allow``, and those that they ``deny``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "url"):
-                for verdict in ("allow", "block"):
-                    data, bounds = text_bytes(part.column(0).filter(pc.equal(part.column(1), verdict)))
-                    for length, (context, joint) in enumerate(_contexts(data, bounds)):
-                        pairs, first, times = np.unique(joint, return_index=True, return_counts=True)
-                        yield pa.RecordBatch.from_pydict({
-                            "verdict": pa.array([verdict] * len(pairs), pa.string()), "length": pa.array([length] * len(pairs), pa.int32()),
-                            "context": context[first], "joint": pairs, "times": times})
-
-    counted = examples.select("url", "verdict").mapInArrow(
-        count, "verdict string, length int, context long, joint long, times long")
-    cells = counted.groupBy("verdict", "length", "context", "joint").agg(F.sum("times").alias("times"))
-    models = {v: CharacterModel(*np.zeros((3, ORDER + 1, CELLS))) for v in ("allow", "block")}
-    by_joint = cells.groupBy("verdict", "length", F.col("joint").alias("cell")).agg(F.sum("times").alias("times"))
-    by_context = cells.groupBy("verdict", "length", F.col("context").alias("cell")).agg(
-        F.sum("times").alias("times"), F.count("*").alias("kinds"))
-    for (verdict, length, cell, times) in _columns(by_joint):
-        models[verdict].joints[length][cell] = times
-    for (verdict, length, cell, times, kinds) in _columns(by_context):
-        models[verdict].contexts[length][cell] = times
-        models[verdict].kinds[length][cell] = kinds
-    return models
-
-
-def _columns(cells: DataFrame) -> Iterator[tuple]:
-    """The numbers of each (verdict, length) as arrays; at most one row per cell comes to the driver."""
-    table = cells.toPandas()
-    for (verdict, length), own in table.groupby(["verdict", "length"]):
-        yield verdict, length, *(own[c].to_numpy() for c in own.columns[2:])
-
-
-def score_urls(pages: DataFrame, models: dict[str, CharacterModel]) -> DataFrame:
-    """Adds ``score``, log-likelihood per character under the allow model less that under the block model."""
-    shared = pages.sparkSession.sparkContext.broadcast(models)
+            for block, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
+                part = _unpack(packed)
+                data, bounds = text_bytes(part.column("url"))
+                grams, place = np.unique(_grams(data, bounds), return_inverse=True)
+                times = [np.bincount(place, np.repeat(pc.fill_null(pc.equal(part.column("verdict"), verdict), False).to_numpy(zero_copy_only=False),
+                                                      np.diff(bounds)), len(grams)).astype(np.int64) for verdict in ("allow", "block")]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams), *map(pa.array, times)],
+                                                 names=["block", "gram", "allow", "deny"])
+
+    return blocks.mapInArrow(count, "block long, gram long, allow long, deny long")
+
+
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """For each ``gram`` of ``counts``, ``ratio``: its last character's log-probability if allowed less that if denied.
+
+    Each context length adds its counts to the probabilities that the next
+    shorter one gave.  At most 257 characters follow a context, so no group is large.
+    """
+    chances = None
+    for length in range(ORDER + 1):
+        own = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << BITS * (length + 1)) - 1)).alias("gram")).agg(
+            F.sum("allow").alias("allow"), F.sum("deny").alias("deny"))
+        context = Window.partitionBy(F.shiftright("gram", BITS))
+        own = own.select("*", F.col("gram").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("shorter"), *[
+            total.alias(f"{name}_{v}") for v in ("allow", "deny") for name, total in (
+                ("seen", F.sum(v).over(context)),
+                ("kinds", F.greatest(F.count(F.when(F.col(v) > 0, 1)).over(context), F.lit(1))))])
+        if chances is None:
+            own = own.select("*", F.lit(1 / 256).alias("before_allow"), F.lit(1 / 256).alias("before_deny"))
+        else:
+            own = own.join(chances, "shorter")
+        chances = own.select(F.col("gram").alias("shorter"), *[
+            ((F.col(v) + F.col(f"kinds_{v}") * F.col(f"before_{v}")) / (F.col(f"seen_{v}") + F.col(f"kinds_{v}"))).alias(f"before_{v}")
+            for v in ("allow", "deny")])
+    return chances.select(F.col("shorter").alias("gram"), (F.log("before_allow") - F.log("before_deny")).alias("ratio"))
+
+
+def score_urls(pages: DataFrame) -> DataFrame:
+    """Adds ``score``, the mean log-ratio of the URL's characters under the two models; 0 for an empty URL.
+
+    The models are counted over the rows of ``pages`` (url, verdict and others)
+    whose verdict is allow or block.  URLs meet the models' table block by
+    block, so a gram that all URLs have is looked up once for thousands of them.
+    """
+    blocks = _blocks(pages)
+    counts = materialize(_count(blocks).groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("deny").alias("deny")), "url_grams")
+    known = _count(blocks).select("block", "gram").join(log_ratios(counts), "gram").groupBy("block").agg(
+        F.collect_list("gram").alias("grams"), F.collect_list("ratio").alias("ratios"))
     names = pages.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "url"):
+            for packed, grams, ratios in zip(*(batch.column(c) for c in ("packed", "grams", "ratios"))):
+                part = _unpack(packed)
                 data, bounds = text_bytes(part.column("url"))
-                ratio = (shared.value["allow"].log_likelihood(data, bounds)
-                         - shared.value["block"].log_likelihood(data, bounds))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ratio)], names=[*names, "score"])
+                sizes, total = np.diff(bounds), np.zeros(len(part))
+                if grams.is_valid:
+                    known, ratios = grams.values.to_numpy(), ratios.values.to_numpy()
+                    order = np.argsort(known)
+                    found = ratios[order[np.searchsorted(known, _grams(data, bounds), sorter=order)]]
+                    total = np.bincount(np.repeat(np.arange(len(part)), sizes), found, len(part))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(total / np.maximum(sizes, 1))], names=[*names, "score"])
 
-    return pages.mapInArrow(score, ", ".join([f"`{n}` {t}" for n, t in pages.dtypes] + ["score double"]))
+    return materialize(blocks.join(known, "block", "left").mapInArrow(
+        score, ", ".join([f"`{n}` {t}" for n, t in pages.dtypes] + ["score double"])), "url_scores")
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -161,9 +178,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = split.select("*", rule.alias("rule"), verdict.alias("verdict"))
-    decided = ruled.filter(F.col("verdict").isNotNull())
-    models = fit_models(decided)
-    threshold = calibrate(score_urls(decided.select("url", "verdict"), models))
+    scored = score_urls(ruled)
+    threshold = calibrate(scored.filter(F.col("verdict").isNotNull()))
     own = F.when((F.col("host") != "") & (F.col("score") >= threshold), "allow").otherwise("block")
-    return score_urls(ruled, models).select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")

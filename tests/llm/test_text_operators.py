@@ -194,6 +194,38 @@ def test_url_rules_and_scores(spark):
     assert filter_urls(table.limit(0), rules).count() == 0
 
 
+def test_url_scores_match_models_with_a_count_for_every_context(spark):
+    draw = np.random.default_rng(13)
+    urls = [f"http://{side}.example/{''.join(draw.choice(list('abcdefghijklmnopqrstuvwxyzé'), 50))}" for side in ("good", "bad", "other") for _ in range(200)]
+    counts = {"good": {}, "bad": {}}
+
+    def contexts(url):
+        data = b"\0" * 5 + url.encode()
+        return [[(data[p - k:p], data[p]) for k in range(6)] for p in range(5, len(data))]
+
+    for url in urls[:400]:
+        own = counts["good" if "good" in url else "bad"]
+        for context, letter in (pair for pairs in contexts(url) for pair in pairs):
+            after = own.setdefault(context, {})
+            after[letter] = after.get(letter, 0) + 1
+
+    def likelihood(url, own):
+        total = 0
+        for pairs in contexts(url):
+            chance = 1 / 256
+            for context, letter in pairs:
+                after = own.get(context, {})
+                kinds = max(len(after), 1)
+                chance = (after.get(letter, 0) + kinds * chance) / (sum(after.values()) + kinds)
+            total += np.log(chance)
+        return total / len(url.encode())
+
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").repartition(3)
+    found = {r.page_id: r.score for r in filter_urls(table, [("allow", "good.example"), ("block", "bad.example")]).collect()}
+    expected = [likelihood(u, counts["good"]) - likelihood(u, counts["bad"]) for u in urls]
+    assert np.allclose([found[k] for k in range(len(urls))], expected, atol=1e-9)
+
+
 def test_quality_scores_on_held_out_texts(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     known = documents.join(labels.withColumnRenamed("quality", "label"), "doc_id")
