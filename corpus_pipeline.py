@@ -23,13 +23,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return score_quality(docs, model, carried=tuple(docs.columns)).filter(F.col("score") >= GOOD_ENOUGH).select("row.*")
 
 
+def drop_equal_rows(docs: DataFrame) -> DataFrame:
+    """Keeps one row for each id and text, and adds ``key``, a number that tells the rows left apart."""
+    # The hash of a null is that of nothing, so a null id is told by a flag.
+    keyed = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    again = materialize(keyed.groupBy("key").count().filter("count > 1").select("key"), "equal_rows")
+    if again.isEmpty():
+        return keyed
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    one = keyed.join(again, "key").groupBy("key", "doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
+    return keyed.join(again, "key", "left_anti").unionByName(one.select("key", "doc_id", "text", "others.*"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
-    A document without an id can't be named as a copy and stays.
+    Rows with equal ids and texts are one document.  Of different texts with one
+    id, the hash decides; a document without an id stays only if none of its
+    group has one.
     """
-    copies = similar_groups(docs, words=5, percent=80).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = drop_equal_rows(docs)
+    groups = similar_groups(rows.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
+    placed = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "doc_id"), "key")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

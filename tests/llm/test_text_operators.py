@@ -240,6 +240,16 @@ def test_quality_scores_on_held_out_texts(spark, sf_mid):
     assert score_quality(odd.limit(0), model).count() == 0
 
 
+def test_one_of_each_group_of_copies_stays(spark):
+    from corpus_pipeline import keep_one_of_each_group
+    twice, unnamed, mixed = (" ".join(f"{word}{k}" for k in range(40)) for word in ("twice", "unnamed", "mixed"))
+    rows = [(7, twice), (7, twice), (None, unnamed), (None, unnamed), (None, unnamed + " more"), (None, mixed), (9, mixed), (8, mixed), (8, "another text"), (3, None)]
+    table = spark.createDataFrame([(k, t, "s", len(t or "")) for k, t in rows], "doc_id long, text string, source string, n_chars long")
+    found = [(r.doc_id, r.text) for r in keep_one_of_each_group(spark, table.repartition(3), "").collect()]
+    assert len(found) == 5 and {(7, twice), (8, mixed), (8, "another text"), (3, None)} < set(found)
+    assert sum(k is None and t.startswith(unnamed) for k, t in found) == 1
+
+
 def test_marks_never_differ_in_more_bins_than_sets_in_shingles():
     from tablewash.llm.similar import MARK_WORDS, _marks
     draw = np.random.default_rng(5)
