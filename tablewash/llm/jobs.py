@@ -40,7 +40,7 @@ def held_out(doc_id: Column) -> Column:
 def quality_model(documents: DataFrame, labels: DataFrame) -> FactorisationMachine:
     """A quality model fitted on the labelled documents that aren't held out."""
     known = labels.filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return fit_quality(documents.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(known, "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

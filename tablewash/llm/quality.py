@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.bytetext import Rolling, mix, slices, text_bytes, words
+from tablewash.sources.workspace import materialize
 
 WORD_BITS = 16
 FACTORS = 8
 BINS = 32
+LOWEST = -(1 << 63)
 _UPPER, _DIGIT, _SYMBOL, _LINE = (np.isin(np.arange(256), list(kind)) for kind in (
     range(65, 91), range(48, 58), [*range(33, 39), *range(42, 44), 47, *range(60, 65), *range(91, 97), *range(123, 127)], [10]))
 
@@ -136,29 +138,46 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], n_features: int, e
 def fit_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), most_rows: int = 12_000) -> FactorisationMachine:
     """Fits on at most ``most_rows`` rows of ``labelled`` (text, label 0 or 1, the metadata columns).
 
-    With more rows, those with the smallest hash of their text are taken, so
-    the choice doesn't depend on the row order.  Rows without a label are left
-    out.  Without any labelled row every text scores 0.5.
+    With more rows, a sample is drawn by hashes, so the choice doesn't depend on
+    the row order.  Equal rows are drawn together as one with a count, so many
+    copies of a text, or many null texts, have the share of the sample that
+    they have of all rows.  Rows without a label are left out.  Without any
+    labelled row every text scores 0.5.  A column ``text_hash``, the xxhash64 of
+    the text, lets rows be counted without their texts.
     """
     n_features = (1 << WORD_BITS) + BINS * (12 + len(metadata))
-    known = labelled.filter(F.col("label").isin(0, 1)).select("text", *metadata, F.col("label").cast("int").alias("label"))
-    total = known.count()
-    if total > most_rows:
-        width = int((1 << 30) * most_rows / total)
-        known = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < width)
+    known = labelled.filter(F.col("label").isin(0, 1)).select(
+        "text", (F.col("text_hash") if "text_hash" in labelled.columns else F.xxhash64("text")).alias("text_hash"),
+        *metadata, F.col("label").cast("int").alias("label"))
+    # The hash of a null is that of nothing, so it is told by a flag.
+    known = known.withColumn("key", F.xxhash64(*[part for c in ("text_hash", *metadata, "label") for part in (F.col(c), F.col(c).isNull())]))
+    groups = materialize(known.groupBy("key").agg(F.count("*").alias("copies"), F.first("text_hash").alias("text_hash")), "labelled_rows")
+    share = min(1.0, most_rows / max(1, groups.agg(F.sum("copies")).first()[0] or 0))
+    # A group has its share of the sample, rounded up or down by chance.
+    chance = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    drawn = groups.withColumn("times", F.floor(F.col("copies") * share + 1 - chance) if share < 1 else F.col("copies"))
+    drawn = drawn.filter("times > 0").select("key", "times", "text_hash").orderBy("key").limit(most_rows)
+    if share < 1:
+        drawn = materialize(drawn, "drawn_rows")
+        # As a plain filter this goes ahead of any join that adds the labels, so few texts are moved.
+        wanted = ", ".join(f"{r.text_hash}L" if r.text_hash > LOWEST else f"{LOWEST + 1}L - 1L" for r in drawn.select("text_hash").distinct().collect())
+        known = known.filter(F.expr(f"text_hash IN ({wanted or 'NULL'})"))
+    chosen = known.join(F.broadcast(drawn.select("key", "times")), "key").groupBy("key", "times").agg(
+        *[F.first(c).alias(c) for c in ("text", *metadata, "label")])
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows, numbers, values = features(part.column(0), part.columns[1:-1])
+                rows, numbers, values = features(part.column("text"), part.columns[3:-1])
                 starts = np.searchsorted(rows, np.arange(1, len(part)))
                 yield pa.RecordBatch.from_pydict({
+                    "key": part.column("key"), "times": part.column("times"),
                     "numbers": [x.astype("<i4").tobytes() for x in np.split(numbers, starts)],
-                    "shares": [x.astype("<f2").tobytes() for x in np.split(values, starts)], "label": part.column(len(part.columns) - 1)})
+                    "shares": [x.astype("<f2").tobytes() for x in np.split(values, starts)], "label": part.column("label")})
 
-    rows = known.mapInArrow(prepare, "numbers binary, shares binary, label int").toArrow().to_pydict()
-    examples = [(np.frombuffer(a, "<i4"), np.frombuffer(b, "<f2").astype(np.float32), c)
-                for a, b, c in zip(rows["numbers"], rows["shares"], rows["label"])]
+    rows = chosen.mapInArrow(prepare, "key long, times long, numbers binary, shares binary, label int").toArrow().sort_by("key").to_pydict()
+    examples = [example for a, b, c, times in zip(rows["numbers"], rows["shares"], rows["label"], rows["times"])
+                for example in [(np.frombuffer(a, "<i4"), np.frombuffer(b, "<f2").astype(np.float32), c)] * times][:most_rows]
     return train(examples, n_features)
 
 

@@ -240,6 +240,19 @@ def test_quality_scores_on_held_out_texts(spark, sf_mid):
     assert score_quality(odd.limit(0), model).count() == 0
 
 
+def test_quality_sample_holds_copies_in_their_share(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("tablewash.llm.quality.train", lambda examples, n_features: seen.append(examples))
+    rows = [(None, 0)] * 1000 + [("a copied text", 1)] * 1000 + [(f"text number {k}", k % 2) for k in range(1000)]
+    table = spark.createDataFrame(rows, "text string, label int")
+    for parts in (2, 5):
+        fit_quality(table.repartition(parts), most_rows=300)
+    numbers = [[(n.tobytes(), label) for n, _, label in examples] for examples in seen]
+    assert numbers[0] == numbers[1] and 270 <= len(numbers[0]) <= 300
+    times = sorted(numbers[0].count(example) for example in set(numbers[0]))
+    assert all(70 <= n <= 101 for n in times[-2:]) and times[-3] < 5
+
+
 def test_one_of_each_group_of_copies_stays(spark):
     from corpus_pipeline import keep_one_of_each_group
     twice, unnamed, mixed = (" ".join(f"{word}{k}" for k in range(40)) for word in ("twice", "unnamed", "mixed"))
