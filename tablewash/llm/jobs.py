@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.fingerprints import fingerprint_with_edits, lexicon
 from tablewash.llm.mixing import mix_sources
+from tablewash.llm.nearvectors import link_near_vectors
 from tablewash.llm.neighbours import nearest
 from tablewash.llm.packing import pack
 from tablewash.llm.quality import FactorisationMachine, fit_quality, score_quality
@@ -87,6 +88,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0), 10)
 
 
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.98 or more, as groups of which the one with the smallest id is kept."""
+    linked = link_near_vectors(_table(spark, folder, "embeddings"), 0.98)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
