@@ -31,7 +31,7 @@ from tablewash.sources.workspace import materialize
 #: Directions listed for each vector.  With 24, fewer than one in a thousand pairs at a cosine of 0.98 share none.
 FILTERS = 24
 #: There are so many directions for each distinct vector.
-DIRECTIONS = 4
+DIRECTIONS = 32
 #: The parts of a filter with many vectors hold about so many of them.
 PART_ROWS = 1024
 LINKED = "node long, linked long, other long"
