@@ -27,7 +27,7 @@ from tablewash.llm.nearvectors import matrix
 from tablewash.sources.workspace import materialize
 
 #: Rows drawn for the split points, and the number of these at each node and of levels.
-SAMPLE_ROWS, SPLITS, LEVELS = 2048, 16, 2
+SAMPLE_ROWS, SPLITS, LEVELS = 2048, 8, 2
 #: A leaf is searched in parts of about so many vectors, by about so many anchors at a time.
 PART_ROWS, PART_ANCHORS = 65_536, 16_384
 #: Products held in memory at once.
