@@ -27,7 +27,7 @@ def checked_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned reports as a lazy plan (nothing written)."""
+    """The cleaned reports, computed where they are read."""
     return cleaned_with_collation(spark, data_dir)[0]
 
 
@@ -57,6 +57,11 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_until_stable(checked_layoffs(spark, data_dir))
 
 
+def trace_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cleaning did with every raw report, and the values that its group has afterwards."""
+    return cleaning.trace_cleaning(checked_layoffs(spark, data_dir))
+
+
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left and values changed by each of the seven cleaning steps."""
     return cleaning.cleaning_step_counts(checked_layoffs(spark, data_dir))
@@ -91,14 +96,10 @@ def retraction_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_clean_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned table as one folder per year of the layoff date; summarise the folders.
 
-    The export is written twice to one location, as a scheduled rerun would;
-    readers see only the latest version.  Returns one row per year folder of
-    the export as read back.
+    Returns one row per year folder of the export as read back.
     """
     location = f"{run_dir(spark, 'export_clean_by_year')}/by_year"
-    cleaned = cleaned_layoffs(spark, data_dir)
-    export.export_by_year(cleaned, location)
-    export.export_by_year(cleaned, location)
+    export.export_by_year(cleaned_layoffs(spark, data_dir), location)
     return export.export_summary(export.read_export(spark, location))
 
 
@@ -164,6 +165,29 @@ SELECT * FROM s WHERE NOT (total_laid_off IS NULL AND percentage_laid_off IS NUL
 
 
 CLEANED_REPORTS_SQL = cleaned_sql()
+
+_FOLDED_KEY = ", ".join(_ci(c) for c in _COLS)
+_SMALLEST_FIRST = ", ".join(f"{c} NULLS FIRST" for c in _COLS)
+CLEANING_TRACE_SQL = rf"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_FOLDED_KEY} ORDER BY {_SMALLEST_FIRST}) AS rn,
+         dense_rank() OVER (ORDER BY {_FOLDED_KEY}) AS grp FROM layoffs),
+d AS (SELECT * REPLACE (nullif(industry, '') AS industry) FROM ranked WHERE rn = 1),
+donor AS (SELECT lower(strip_accents(company)) AS ck, min(industry) AS v FROM d
+          WHERE company IS NOT NULL AND industry IS NOT NULL GROUP BY 1),
+s AS (
+  SELECT grp, total_laid_off IS NULL AND percentage_laid_off IS NULL AS unusable,
+         CASE WHEN lower(strip_accents(coalesce(industry, v))) IN ('crypto currency', 'cryptocurrency')
+              THEN 'Crypto' ELSE coalesce(industry, v) END AS clean_industry,
+         regexp_replace(country, '\.+$', '') AS clean_country,
+         CASE WHEN regexp_full_match(date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN try_strptime(date, '%m/%d/%Y')::DATE END AS clean_date
+  FROM d LEFT JOIN donor ON lower(strip_accents(d.company)) = donor.ck)
+SELECT {", ".join(_COLS)},
+       CASE WHEN unusable THEN 'no_measure' WHEN rn = 1 THEN 'kept' ELSE 'duplicate' END AS outcome,
+       clean_industry, clean_country, clean_date
+FROM ranked JOIN s USING (grp)
+"""
 CLEANED_REPORTS_TRIMMED_SQL = cleaned_sql(trim_company=True)
 
 NOT_RETRACTED_SOURCE = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.jobs.cleaning import cleaned_layoffs
+from tablewash.operators.duplicates import expand_runs
 from tablewash.plans import estimates
 from tablewash.sources.layoffs import REPORT_NAMES, read_layoffs
 
@@ -36,5 +37,5 @@ def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     it stays the same however the table is stored.
     """
     counted = read_layoffs(spark, data_dir).select(*REPORT_NAMES).groupBy(*REPORT_NAMES).count()
-    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))))
+    rows = expand_runs(counted.withColumn("_first", F.lit(1).cast("long")), "_first", "count", 1, "_copy")
     return estimates.sample_rows(rows, REVIEW_FRACTION, REVIEW_SEED, [*REPORT_NAMES, "_copy"]).select(*REPORT_NAMES)

@@ -62,7 +62,7 @@ def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None,
     return kdf.groupBy(*knames).agg(best).select(*[F.col(f"_row.{_q(c)}").alias(c) for c in cols])
 
 
-def _expand_runs(df: DataFrame, start: str, count: str, first: int, out: str) -> DataFrame:
+def expand_runs(df: DataFrame, start: str, count: str, first: int, out: str) -> DataFrame:
     """Turn each row carrying a run ``start .. start+count-1`` into one row per number >= first."""
     lo, hi = "_xr_lo", "_xr_hi"
     runs = (df.withColumn(lo, F.greatest(F.col(start), F.lit(first).cast("long")))
@@ -104,7 +104,7 @@ def number_duplicates(df: DataFrame, keys: Sequence[str] | None = None,
          .orderBy(*[F.col(_q(c)).asc_nulls_first() for c in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     starts = kdf.withColumn("_nd_s", F.sum("_nd_n").over(w) - F.col("_nd_n") + 1).drop(*knames)
-    numbered = _expand_runs(starts, "_nd_s", "_nd_n", first, name)
+    numbered = expand_runs(starts, "_nd_s", "_nd_n", first, name)
     return numbered.select(*[F.col(_q(c)) for c in cols], F.col(name).cast("int").alias(name))
 
 

@@ -5,8 +5,10 @@ SQL.  Here it is an aggregate and a join: the donors are reduced to one value
 per key with a partial (map-side) aggregation, and only the rows that need a
 value are joined to them.  Rows that already have a value never move, and a
 hot key cannot pile all its rows into one task: the donor side has one row per
-key, Spark broadcasts it when its measured size allows, and otherwise the
-adaptive skew-join handling splits a hot key's recipients across tasks.
+key and is written first, so Spark broadcasts it when its measured size allows,
+and otherwise splits a hot key's recipients across tasks.  (Adaptive execution
+splits a skewed join only if both of its sides come straight from a shuffle,
+which an aggregate on the join key doesn't.)
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, keyed, resolve_name
+from tablewash.sources.workspace import materialize
 
 
 def _q(c: str) -> str:
@@ -62,7 +65,7 @@ def fill_from_peers(df: DataFrame, col: str, keys: Sequence[str],
     keys = [resolve_name(df, k) for k in keys]
     if not keys:
         raise ValueError("fill_from_peers needs at least one key column")
-    values = peer_values(donors if donors is not None else df, col, keys, collation)
+    values = materialize(peer_values(donors if donors is not None else df, col, keys, collation), "peer_values")
     needs = _keys_present(df, keys) & F.col(_q(col)).isNull()
     keep = df.filter(~F.coalesce(needs, F.lit(False)))
     gaps, gnames = keyed(df.filter(needs), keys, collation, prefix="_pv")

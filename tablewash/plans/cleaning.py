@@ -14,8 +14,8 @@ Rows that become equal only through steps 2-6 all stay; a filled value may
 come from a row that step 7 later drops.  Text compares ignoring case and
 accents unless another collation is passed.
 
-The plan is one scan, the duplicate-removal aggregation (partial, map-side),
-the donor aggregation and a join that moves only the rows lacking an industry.
+The distinct reports are written once.  Filling reads them again: for one value
+per company, and for the rows lacking an industry, which alone are joined.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tablewash.functions.text import CI_AI, equals_any, resolve_collation
-from tablewash.operators.duplicates import drop_duplicate_rows
+from tablewash.functions.text import CI_AI, equals_any, keyed, resolve_collation
+from tablewash.operators.duplicates import drop_duplicate_rows, expand_runs
 from tablewash.operators.missing import blank_to_null, fill_from_peers
-from tablewash.operators.rows import drop_all_null_rows
+from tablewash.operators.rows import all_null, drop_all_null_rows
 from tablewash.operators.standardize import (
     parse_date, standardize_values, trim_spaces, trim_trailing,
 )
@@ -56,37 +56,58 @@ def clean_layoffs(df: DataFrame, trim_company: bool = False, strict_dates: bool
     when the raw values allow it (see ``resolve_collation``).
     """
     collation = resolve_collation(df, None, collation)
-    out = drop_duplicate_rows(df, collation=collation)
-    if trim_company:
-        out = trim_spaces(out, ["company"])
+    distinct = materialize(drop_duplicate_rows(df, collation=collation), "distinct_reports")
+    return drop_all_null_rows(correct_values(distinct, trim_company, strict_dates, collation), MEASURES)
+
+
+def correct_values(distinct: DataFrame, trim_company: bool = False, strict_dates: bool = False,
+                   collation: str | None = CI_AI) -> DataFrame:
+    """The steps between duplicate removal and the last one: every row stays, and further columns pass unchanged."""
+    out = trim_spaces(distinct, ["company"]) if trim_company else distinct
     out = blank_to_null(out, ["industry"])
     out = fill_from_peers(out, "industry", ["company"], collation)
     out = standardize_values(out, "industry", CRYPTO_VARIANTS, CRYPTO, collation)
     out = trim_trailing(out, "country", COUNTRY_SUFFIX)
-    if not isinstance(out.schema["date"].dataType, DateType):
-        out = parse_date(out, "date", DATE_PATTERN, strict=strict_dates)
-    return drop_all_null_rows(out, MEASURES)
+    return out if isinstance(out.schema["date"].dataType, DateType) else parse_date(out, "date", DATE_PATTERN, strict=strict_dates)
 
 
-def clean_until_stable(df: DataFrame, collation: str | None = CI_AI,
-                       max_rounds: int = 10) -> DataFrame:
-    """Repeat the cleaning until a round changes nothing.
+def clean_until_stable(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """The cleaning repeated until it changes nothing, which takes one more duplicate removal.
 
-    After the first round every step but duplicate removal is idempotent (a DATE
-    passes the date step unchanged, and filling cannot find new donors in a
-    table with fewer rows), so a round changes the table exactly when it removes
-    rows.  Each round's result is written once to cut the lineage.
+    The other steps change nothing in a cleaned table, also with fewer rows: a
+    DATE passes the date step unchanged, and a report that found no industry to
+    fill in finds none among fewer reports.
     """
     collation = resolve_collation(df, None, collation)
-    current = materialize(clean_layoffs(df, collation=collation), "round")
-    rows = current.count()
-    for _ in range(max_rounds):
-        nxt = materialize(clean_layoffs(current, collation=collation), "round")
-        n = nxt.count()
-        if n == rows:
-            return nxt
-        current, rows = nxt, n
-    raise RuntimeError(f"cleaning did not settle within {max_rounds} rounds")
+    return drop_duplicate_rows(clean_layoffs(df, collation=collation), collation=collation)
+
+
+def trace_cleaning(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """What the cleaning did with every raw report: its nine columns, ``outcome`` and the cleaned values.
+
+    Of a group of equal reports one stands for all.  ``outcome`` is 'no_measure'
+    for all of them if that one carries neither measure; otherwise it is 'kept'
+    for that one and 'duplicate' for the others.  ``clean_industry``,
+    ``clean_country`` and ``clean_date`` are its values after the cleaning.
+
+    Exact copies travel as one row with a count, and are spread over tasks when
+    they are counted out again, so a report with very many copies is no burden.
+    """
+    df = df.select(*REPORT_NAMES)
+    collation = resolve_collation(df, None, collation)
+    distinct = materialize(drop_duplicate_rows(df, collation=collation), "distinct_reports")
+    cleaned = correct_values(distinct.withColumn("_kept", F.struct(*REPORT_NAMES)), collation=collation)
+    cleaned = materialize(cleaned.select(
+        "_kept", F.col("industry").alias("clean_industry"), F.col("country").alias("clean_country"),
+        F.col("date").alias("clean_date"), all_null(cleaned, MEASURES).alias("_unusable")), "cleaned_values")
+    cleaned, names = keyed(cleaned.select("*", "_kept.*"), REPORT_NAMES, collation, prefix="_of")
+    copies, keys = keyed(df.groupBy(*REPORT_NAMES).agg(F.count("*").alias("_copies")), REPORT_NAMES, collation)
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(keys, names)]
+    rows = copies.join(cleaned.drop(*REPORT_NAMES), same).withColumn("_first", F.lit(1).cast("long"))
+    rows = expand_runs(rows, "_first", "_copies", 1, "_copy")
+    kept = (F.col("_copy") == 1) & F.struct(*REPORT_NAMES).eqNullSafe(F.col("_kept"))
+    outcome = F.when(F.col("_unusable"), "no_measure").when(kept, "kept").otherwise("duplicate")
+    return rows.select(*REPORT_NAMES, outcome.alias("outcome"), "clean_industry", "clean_country", "clean_date")
 
 
 def cleaning_step_counts(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
@@ -97,7 +118,7 @@ def cleaning_step_counts(df: DataFrame, collation: str | None = CI_AI) -> DataFr
     """
     df = df.select(*REPORT_NAMES)
     collation = resolve_collation(df, None, collation)
-    d = drop_duplicate_rows(df, collation=collation)
+    d = materialize(drop_duplicate_rows(df, collation=collation), "distinct_reports")
     d = d.withColumn("_s2", F.col("industry"))
     d = blank_to_null(d, ["industry"]).withColumn("_s3", F.col("industry"))
     d = fill_from_peers(d, "industry", ["company"], collation).withColumn("_s4", F.col("industry"))

@@ -219,7 +219,7 @@ def validate_clean(cleaned: DataFrame, collation: str | None = CI_AI) -> DataFra
         F.count_if(country_has_trailing_suffix(country)).alias("trailing_period_country"),
         F.count_if(F.col(MEASURES[0]).isNull() & F.col(MEASURES[1]).isNull()).alias("no_measure"))
     simple = simple.select(_rows([check(c, F.col(c)) for c in simple.columns]).alias("r"))
-    donors = peer_values(cleaned, "industry", ["company"], collation).select("_pv0")
+    donors = materialize(peer_values(cleaned, "industry", ["company"], collation).select("_pv0"), "donors")
     gaps, gn = keyed(cleaned.filter(ind.isNull() & F.col("company").isNotNull()), ["company"],
                      collation, prefix="_pv")
     fillable = gaps.join(donors, on=gn, how="left_semi").agg(

@@ -9,6 +9,7 @@ import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewash.functions.text import BINARY, CI_AI, CI_AI_FOLDED
 from tablewash.operators import duplicates as dup
@@ -127,3 +128,35 @@ def test_empty_tables_pass_through(spark):
     assert {r.n_rows for r in profile_nulls(empty).collect()} == {0}
     assert {r.n_violations for r in validate_clean(clean_layoffs(empty)).collect()} == {0}
     assert approx_duplicate_share(empty).collect()[0].surplus_share == 0.0
+
+
+def test_a_hot_company_is_split_when_filling(spark):
+    """Four fifths of the reports are one company's; the join must deal its rows to several tasks."""
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 5 > 0, "Hot").otherwise(F.concat(F.lit("c"), F.col("id") % 997)).alias("company"),
+        F.when(F.col("id") % 50 == 1, "Food").alias("industry"), F.sha2(F.col("id").cast("string"), 512).alias("note"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        filled = fill_from_peers(rows, "industry", ["company"], CI_AI_FOLDED)
+        assert len(filled.collect()) == 60_000
+        assert "SortMergeJoin(skew=true)" in filled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_report_with_many_copies_is_traced_and_stays_stable(spark):
+    from tablewash.plans.cleaning import clean_layoffs, clean_until_stable, trace_cleaning
+    from tablewash.sources.layoffs import RAW_SCHEMA
+    row = ("Acme", "Rome", None, 5, "0.1", "1/2/2023", "A", "Italy.", 3)
+    rows = [row] * 300 + [("ACME", *row[1:])] * 3 + [("Acme", "Rome", "Food", None, None, None, None, None, None)] * 2
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    traced = trace_cleaning(df).groupBy("company", "outcome", "clean_industry", "clean_country").count().collect()
+    assert {tuple(r) for r in traced} == {("ACME", "kept", "Food", "Italy", 1), ("ACME", "duplicate", "Food", "Italy", 2),
+                                          ("Acme", "duplicate", "Food", "Italy", 300), ("Acme", "no_measure", "Food", None, 2)}
+    once = clean_until_stable(df)
+    assert once.count() == clean_layoffs(once).count() == 1
