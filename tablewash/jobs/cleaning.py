@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI, resolve_collation
 from tablewash.operators.rows import delete_matching
-from tablewash.plans import analysis, cleaning, export, predict, reports
+from tablewash.plans import analysis, cleaning, consistency, export, predict, reports
 from tablewash.sources import tables
 from tablewash.sources.layoffs import (
     RETRACTION_KEY, read_layoffs, read_retractions, table_path,
@@ -21,6 +21,10 @@ from tablewash.sources.layoffs import (
 from tablewash.sources.workspace import materialize, run_dir
 
 
+# Which column a company and a location should settle for all of their reports.
+SETTLED_BY = {"company": "industry", "location": "country"}
+
+
 def checked_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, after checking it against the declared schema."""
     return reports.require_schema(spark.read.parquet(table_path(data_dir, "layoffs")))
@@ -62,6 +66,18 @@ def trace_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.trace_cleaning(checked_layoffs(spark, data_dir))
 
 
+def least_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table with one industry per company and one country per location, changed as little as possible."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    cleaned = materialize(cleaned, "cleaned")
+    repaired = tables.write_table(consistency.repair_by_majority(cleaned, SETTLED_BY, coll),
+                                  f"{run_dir(spark, 'least_change_repair')}/repaired")
+    left = {key: n for key, n in consistency.contradictions(repaired, SETTLED_BY, coll).items() if n}
+    if left:
+        raise ValueError(f"contradictions left: {left}")
+    return repaired
+
+
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left and values changed by each of the seven cleaning steps."""
     return cleaning.cleaning_step_counts(checked_layoffs(spark, data_dir))
@@ -188,6 +204,18 @@ SELECT {", ".join(_COLS)},
        clean_industry, clean_country, clean_date
 FROM ranked JOIN s USING (grp)
 """
+REPAIRED_REPORTS_SQL = f"""
+WITH c AS ({CLEANED_REPORTS_SQL}),
+i AS (SELECT lower(strip_accents(company)) AS k, industry AS v, count(*) AS n FROM c
+      WHERE company IS NOT NULL AND industry IS NOT NULL GROUP BY ALL),
+i1 AS (SELECT k, v FROM i QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, v) = 1),
+l AS (SELECT lower(strip_accents(location)) AS k, country AS v, count(*) AS n FROM c
+      WHERE location IS NOT NULL AND country IS NOT NULL GROUP BY ALL),
+l1 AS (SELECT k, v FROM l QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, v) = 1)
+SELECT c.* REPLACE (coalesce(i1.v, industry) AS industry, coalesce(l1.v, country) AS country),
+       industry AS old_industry, country AS old_country
+FROM c LEFT JOIN i1 ON lower(strip_accents(company)) = i1.k LEFT JOIN l1 ON lower(strip_accents(location)) = l1.k
+"""
 CLEANED_REPORTS_TRIMMED_SQL = cleaned_sql(trim_company=True)
 
 NOT_RETRACTED_SOURCE = """
