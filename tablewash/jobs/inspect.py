@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import strip_trailing
+from tablewash.functions.text import resolve_collation, strip_trailing
 from tablewash.operators import columns as cols
 from tablewash.operators import rows
-from tablewash.plans import reports
+from tablewash.operators.duplicates import drop_duplicate_rows
+from tablewash.plans import consistency, reports
 from tablewash.sources.layoffs import PARTIAL_KEY, RAW_SCHEMA, read_layoffs, table_path
 from tablewash.sources.tables import scan_table as scan
 
@@ -228,6 +229,13 @@ FROM pairs GROUP BY ck HAVING count(*) >= 2
 """
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that nearly determine others, up to three together, over the distinct reports."""
+    raw = read_layoffs(spark, data_dir)
+    coll = resolve_collation(raw)
+    return consistency.column_dependencies(drop_duplicate_rows(raw, collation=coll), collation=coll)
+
+
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's columns and types against the declared report schema."""
     return reports.validate_schema(spark.read.parquet(table_path(data_dir, "layoffs")))
