@@ -20,13 +20,33 @@ _encoders: dict[str, "PieceEncoder"] = {}
 
 
 class _Numbering(dict):
-    """Numbers new keys in the order they come."""
+    """Numbers new keys in the order they come, and lists those that came since ``new`` was last emptied."""
+
+    def __init__(self):
+        super().__init__()
+        self.new = []
 
     def __missing__(self, key):
         number = self[key] = len(self)
+        self.new.append(key)
         return number
 
 
+class _Growing:
+    """An array that is appended to; its room doubles, so what it holds is rarely copied."""
+
+    def __init__(self, first: np.ndarray):
+        self.room, self.size = first, len(first)
+
+    def append(self, more: np.ndarray) -> None:
+        if self.size + len(more) > len(self.room):
+            room = np.empty(2 * (self.size + len(more)), dtype=self.room.dtype)
+            room[:self.size] = self.room[:self.size]
+            self.room = room
+        self.room[self.size:self.size + len(more)] = more
+        self.size += len(more)
+
+
 class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -37,8 +57,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.numbers = _Numbering()
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.ids = _Growing(np.zeros(0, dtype=np.uint32))
+        self.ends = _Growing(np.zeros(1, dtype=np.int64))
 
     def _pieces(self, text: str) -> list:
         """Keys of the text's parts: what follows the leading space, or a 1-tuple of a part without one."""
@@ -51,17 +71,16 @@ class PieceEncoder:
         return [part[1:] if part[0] == " " else (part,) for part in _BREAK.split(text) if part]
 
     def _learn(self) -> None:
-        known = len(self.ends) - 1
-        if known == len(self.numbers):
+        new, self.numbers.new = self.numbers.new, []
+        if not new:
             return
-        new = list(self.numbers)[known:]
         found = self.tokenizer.encode_batch_fast(
             [" " + key if isinstance(key, str) else key[0] for key in new], add_special_tokens=False)
         ids = [one.ids for one in found]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter((i for part in ids for i in part), dtype=np.uint32, count=int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ends.append(self.ids.size + np.cumsum(sizes))
+        self.ids.append(flat)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and the n + 1 bounds of the texts; a null is an empty text."""
@@ -74,10 +93,11 @@ class PieceEncoder:
             counts.append(len(keys))
         self._learn()
         pieces = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
-        sizes = self.ends[pieces + 1] - self.ends[pieces]
+        ends = self.ends.room
+        sizes = ends[pieces + 1] - ends[pieces]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.arange(total[-1]) + np.repeat(self.ends[pieces] - total[:-1], sizes)
-        return self.ids[source], total[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        source = np.arange(total[-1]) + np.repeat(ends[pieces] - total[:-1], sizes)
+        return self.ids.room[source], total[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
 
 
 def encoder(path: str) -> PieceEncoder:

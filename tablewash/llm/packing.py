@@ -2,9 +2,9 @@
 
 Each document becomes a vector of hashed word signs, projected to a few
 dimensions.  A Hilbert curve through that space orders the documents, so
-documents near each other on the curve use similar words.  Spark range-sorts
-the documents by their place on the curve, and each task cuts its stretch of
-the curve into sequences.
+documents near each other on the curve use similar words.  Spark deals the
+documents to stretches of the curve and sorts each by their places, and each
+task cuts its stretch into sequences.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewash.llm.bytetext import Rolling, slices, text_bytes, words
+from tablewash.llm.bytetext import Rolling, mix, slices, text_bytes, words
 from tablewash.llm.encoding import encoder
 
 DIMENSIONS = 4
 BITS = 15
+#: Documents whose places are looked up beforehand for each stretch of the curve.
+SAMPLED = 100
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -66,12 +70,38 @@ def curve_places(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return hilbert_key(np.minimum(spread * (1 << BITS), (1 << BITS) - 1).astype(np.int64))
 
 
-def _with_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(curve_places(*text_bytes(part.column(1))))],
-                names=["doc_id", "text", "place"])
+def _stretches(documents: DataFrame, count: int) -> np.ndarray:
+    """Places that cut the curve into ``count`` stretches with about equally many documents.
+
+    They come from about ``SAMPLED`` documents for each stretch, chosen by a hash.
+    """
+    share = min(1.0, count * SAMPLED / max(1, documents.count()))
+    drawn = documents.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            yield pa.RecordBatch.from_arrays([pa.array(curve_places(*text_bytes(part.column(0))))], names=["place"])
+
+    places = np.sort(drawn.mapInArrow(place, "place long").toArrow()["place"].to_numpy())
+    return places[np.arange(1, count) * len(places) // count] if len(places) else places
+
+
+def _with_place(documents: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Adds each document's ``place`` on the curve and the number of its ``stretch``.
+
+    Copies share a place.  Where so many do that they fill several stretches,
+    they are dealt to these by their ids.
+    """
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            places = curve_places(*text_bytes(part.column(1)))
+            first, last = np.searchsorted(cuts, places), np.searchsorted(cuts, places, side="right")
+            deal = mix(pc.fill_null(part.column(0), 0).to_numpy(zero_copy_only=False).astype(np.uint64)) >> np.uint64(1)
+            stretch = first + deal.astype(np.int64) % (last - first + 1)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(places), pa.array(stretch.astype(np.int32))],
+                                             names=["doc_id", "text", "place", "stretch"])
+
+    return documents.mapInArrow(place, "doc_id long, text string, place long, stretch int")
 
 
 class _Packer:
@@ -141,7 +171,8 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, length: int = 2
         packer.finish()
         yield packer.batch(schema)
 
-    placed = documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        _with_place, "doc_id long, text string, place long")
-    along = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
+    count = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text")
+    placed = _with_place(documents, _stretches(documents, count))
+    along = placed.repartitionById(count, F.col("stretch")).sortWithinPartitions("place", "doc_id")
     return along.select("doc_id", "text").mapInArrow(lay, PIECES)
