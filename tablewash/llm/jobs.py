@@ -65,8 +65,14 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), 2, run_dir(spark, "sequences")))
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Mixes the sources; among the documents taken once more, each tenfold length adds 1 to the odds of a text."""
+    odds = 1 + F.log10(1 + F.coalesce(F.length("text"), F.lit(0)))
+    return mix_sources(documents.select("doc_id", "text", "source", odds.alias("odds")), chance="odds")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return mix_sources(_table(spark, folder, "documents"))
+    return mix_documents(_table(spark, folder, "documents"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
