@@ -6,33 +6,46 @@ the columns of ``documents``, and the folder with the other tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tablewash.llm.jobs import GOOD_ENOUGH, pack_documents, quality_model
-from tablewash.llm.mixing import mix_sources
+from tablewash.llm.jobs import GOOD_ENOUGH, mix_documents, pack_documents, quality_model
 from tablewash.llm.quality import score_quality
 from tablewash.llm.repeats import remove_repeats
 from tablewash.llm.similar import similar_groups
 from tablewash.sources.workspace import materialize
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as ``row``, so that a stage's own columns can't clash with any of them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents in ``row`` with another text, and ``n_chars`` to match."""
+    known = rows.schema["row"].dataType
+    changed = {"text": text, "n_chars": F.length(text).cast(known["n_chars"].dataType)}
+    return rows.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out the documents that the quality model rejects."""
+    """Leaves out the documents that the quality model rejects; null and empty texts are judged as empty ones."""
     model = quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model, carried=tuple(docs.columns)).filter(F.col("score") >= GOOD_ENOUGH).select("row.*")
 
 
 def drop_equal_rows(docs: DataFrame) -> DataFrame:
-    """Keeps one row for each id and text, and adds ``key``, a number that tells the rows left apart."""
+    """One ``row`` for each id and text, with ``key``, a number that tells the rows left apart."""
     # The hash of a null is that of nothing, so a null id is told by a flag.
-    keyed = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text").alias("key")
+    keyed = docs.select(key, whole_row(docs))
     again = materialize(keyed.groupBy("key").count().filter("count > 1").select("key"), "equal_rows")
     if again.isEmpty():
         return keyed
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    one = keyed.join(again, "key").groupBy("key", "doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
-    return keyed.join(again, "key", "left_anti").unionByName(one.select("key", "doc_id", "text", "others.*"))
+    one = keyed.join(again, "key").groupBy("key", "row.doc_id", "row.text").agg(F.min("row").alias("row"))
+    return keyed.join(again, "key", "left_anti").unionByName(one.select("key", "row"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,40 +53,49 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows with equal ids and texts are one document.  Of different texts with one
     id, the hash decides; a document without an id stays only if none of its
-    group has one.
+    group has one.  Null and empty texts are near copies of nothing.
     """
     rows = drop_equal_rows(docs)
-    groups = similar_groups(rows.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
-    placed = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "doc_id"), "key")
+    groups = similar_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), words=5, percent=80)
+    placed = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
     first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
-    return rows.join(first.select("first.key"), "key", "left_semi").select(docs.columns)
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*").select(docs.columns)
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text from UTF-8 without the parts of characters that were cut in two."""
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 100 bytes or more that an earlier document has; a character cut in two goes whole."""
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_repeats(docs).select("row.*", left.alias("text"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cuts passages of 100 bytes or more that an earlier document has; a character cut in two goes whole.
+
+    A null text becomes an empty one, and texts without such a passage stay as they are.
+    """
+    cut = remove_repeats(docs.select("doc_id", "text", whole_row(docs.drop("text")).alias("others")))
+    text = materialize(cut.select(F.col("row.others").alias("row"), whole_characters("kept").alias("left")), "cut_texts")
+    return with_text(text, F.col("left"), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources have their shares; the last one taken may be cut short."""
-    mixed = mix_sources(docs).filter(F.col("taken") > 0).select(
-        F.col("doc_id").alias("_id"), "text_hash", "size", "taken").distinct()
-    copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1))
-    rows = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))).withColumn("_copy", copies)
-    left = F.col("taken") - F.col("_copy") * F.col("size")
-    words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    """Repeats or leaves out documents so that the sources have their shares; the last one taken may be cut short.
+
+    Null and empty texts are never taken.
+    """
+    mixed = mix_documents(docs).filter(F.col("taken") > 0).select("doc_id", "text_hash", "size", "taken").distinct()
+    rows = docs.select(whole_row(docs)).join(mixed, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash")))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
+    left = F.col("taken") - F.col("copy") * F.col("size")
+    words = F.split("row.text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     # White space before the first word is a part of its own.
-    ahead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    ahead = F.when(F.col("row.text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     short = F.array_join(F.slice(words, F.lit(1), (left + ahead).cast("int")), "")
-    text = F.when(left < F.col("size"), short).otherwise(F.col("text"))
-    return rows.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_text(rows, F.when(left < F.col("size"), short).otherwise(F.col("row.text")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the mix into token sequences."""
+    """Packs the mix into token sequences; a null text is an empty one."""
     return pack_documents(docs)
 
 
