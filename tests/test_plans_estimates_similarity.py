@@ -24,11 +24,14 @@ def plan_text(df):
 
 
 def test_cleaning_plan_has_no_python_or_cartesian_product(spark, sf_small):
-    plan = plan_text(clean_layoffs(read_layoffs(spark, sf_small), collation=CI_AI_FOLDED))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan
+    raw = read_layoffs(spark, sf_small)
+    # The distinct reports are written first, so the cleaning has two plans.
+    distinct = plan_text(drop_duplicate_rows(raw, collation=CI_AI_FOLDED))
+    for plan in (distinct, plan_text(clean_layoffs(raw, collation=CI_AI_FOLDED))):
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan
     # Duplicate removal aggregates partially before its shuffle.
-    assert "partial_min" in plan
+    assert "partial_min" in distinct
 
 
 def test_filters_reach_the_parquet_scan(spark, sf_small):
