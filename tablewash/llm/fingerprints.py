@@ -11,6 +11,7 @@ long texts alike have some subsets with one or two of their terms.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tablewash.sources.workspace import materialize
 
-#: Terms are told apart by a hash of so many values, which bounds the lexicon's size.
-TERM_CODES = 1 << 17
+#: The lexicon's terms lie in so many short lists, by the low bits of their hash, to be found quickly.
+TERM_LISTS = 1 << 16
 SUBSETS = 8
 LEVELS = 8
 KNOTS = 64
@@ -28,31 +29,36 @@ LOWEST = -(1 << 63)
 
 
 def _terms(text: Column) -> Column:
-    """Codes of a text's distinct lower-cased words, as spaces and line ends part them."""
+    """64-bit hashes of a text's distinct lower-cased words, as spaces and line ends part them."""
     words = F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " ")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(TERM_CODES - 1)).cast("int")))
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def lexicon(documents: DataFrame, rarest: float = 0.0005, commonest: float = 0.05) -> bytes:
-    """One byte per term code: 1 where the share of documents with the term lies within the band."""
+def lexicon(documents: DataFrame, rarest: float = 0.0005, commonest: float = 0.05) -> str:
+    """The terms that a share of documents within the band has, as JSON: TERM_LISTS lists of term hashes.
+
+    Every term is counted by itself.  A kept term is in at least ``rarest`` of
+    the documents, so there are at most 1 / ``rarest`` times as many as an
+    average text has distinct words, however many documents there are.
+    """
     total = documents.count()
     counts = documents.select(F.explode(_terms(F.coalesce("text", F.lit("")))).alias("term")).groupBy("term").count()
     kept = counts.filter(F.col("count").between(max(2.0, rarest * total), max(2.0, commonest * total)))
-    # A row for each 4,096 codes; the driver gets at most TERM_CODES numbers.
-    flags = bytearray(TERM_CODES)
-    for row in kept.groupBy(F.floor(F.col("term") / 4096)).agg(F.collect_list("term").alias("terms")).collect():
-        for term in row["terms"]:
-            flags[term] = 1
-    return bytes(flags)
+    lists: list[list[int]] = [[] for _ in range(TERM_LISTS)]
+    for row in kept.select("term").collect():
+        lists[row["term"] % TERM_LISTS].append(row["term"])
+    return json.dumps([sorted(terms) for terms in lists], separators=(",", ":"))
 
 
-def fingerprint(text: Column, flags: bytes) -> Column:
+def fingerprint(text: Column, terms_kept: str) -> Column:
     """An array of short hashes, one per lexicon subset; null where the text has no term of the subset.
 
     A text without any lexicon term is hashed by all its words instead.
     """
+    lists = F.from_json(F.lit(terms_kept), "array<array<bigint>>")
+
     def inside(term: Column) -> Column:
-        return F.substring(F.lit(flags), term + 1, F.lit(1)) == F.lit(b"\x01")
+        return F.array_contains(F.get(lists, term.bitwiseAND(F.lit(TERM_LISTS - 1)).cast("int")), term)
 
     def chosen(terms: Column) -> Column:
         known = F.filter(terms, inside)
@@ -125,7 +131,7 @@ def with_next(documents: DataFrame, shown: list[Column]) -> DataFrame:
             .drop("key", "range", "guest"))
 
 
-def fingerprint_with_edits(documents: DataFrame, flags: bytes) -> DataFrame:
+def fingerprint_with_edits(documents: DataFrame, terms_kept: str) -> DataFrame:
     """Each text's fingerprint beside that of an edited copy, to show how well fingerprints survive edits.
 
     In the copy, the second half of the text is replaced by the beginning of
@@ -133,17 +139,18 @@ def fingerprint_with_edits(documents: DataFrame, flags: bytes) -> DataFrame:
     ``fingerprint``, ``edited_fingerprint``, and the likeness of the text's
     fingerprint to the copy's (``near_edited``) and the next document's
     (``near_next``).  Null texts count as empty; equal texts have equal
-    fingerprints.  Other columns aren't read.
+    fingerprints, so repeated rows do too.  Other columns aren't read, and an
+    empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    printed = texts.withColumn("hashes", fingerprint(F.col("text"), flags))
+    printed = texts.withColumn("hashes", fingerprint(F.col("text"), terms_kept))
     rows = with_next(printed, [F.col("text"), F.col("hashes")])
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - half), F.substring(F.col("next.text"), F.lit(1), half))
     rows = rows.select("doc_id", length.cast("long").alias("n_chars"), "hashes", F.col("next.hashes").alias("next_hashes"),
                        edited.alias("edited"))
-    rows = rows.select("*", fingerprint(F.col("edited"), flags).alias("edited_hashes"))
+    rows = rows.select("*", fingerprint(F.col("edited"), terms_kept).alias("edited_hashes"))
     return rows.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"), as_text(F.col("edited_hashes")).alias("edited_fingerprint"),

@@ -1,10 +1,13 @@
 """The text operators against brute force, on small rows that the tests build."""
 
+import hashlib
+import json
 import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.llm.fingerprints import fingerprint_with_edits, lexicon
 from tablewash.llm.jobs import GOOD_ENOUGH
@@ -148,6 +151,37 @@ def test_fingerprints_tell_edits_from_other_texts(documents, nothing, rows):
     assert fingerprint_with_edits(nothing, lexicon(nothing)).count() == 0
 
 
+def test_lexicon_counts_every_term_by_itself(spark):
+    """Half a million rare words may not add up to frequent ones; only "common" words lie within the band."""
+    texts = [" ".join(["the", f"common{k % 50}", *(f"rare{k}x{j}" for j in range(250))]) for k in range(2000)]
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    kept = {term for terms in json.loads(lexicon(documents, rarest=0.01, commonest=0.5)) for term in terms}
+    words = spark.createDataFrame([(f"common{k}",) for k in range(50)], "word string")
+    assert kept == {r[0] for r in words.select(F.xxhash64("word")).collect()}
+
+
+def test_edited_texts_and_likeness_match_a_plain_computation(spark):
+    draw = np.random.default_rng(8)
+    texts = {k * 3: " ".join(f"w{x}é" for x in draw.integers(0, 300, draw.integers(0, 90))) for k in range(60)} | {500: None, 501: "a"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in fingerprint_with_edits(documents, lexicon(documents)).collect()}
+    assert found.keys() == texts.keys()
+
+    def alike(a, b):
+        pairs = [(a[i:i + 4], b[i:i + 4]) for i in range(0, len(a), 4)]
+        either = [x == y for x, y in pairs if (x, y) != ("----", "----")]
+        return sum(either) / len(either) if either else 1.0
+
+    order = sorted(texts, reverse=True)
+    for one, after in zip(order, [*order[1:], order[0]]):
+        text, row = texts[one] or "", found[one]
+        half = len(text) // 2
+        edited = text[:len(text) - half] + (texts[after] or "")[:half]
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert row.near_next == pytest.approx(alike(row.fingerprint, found[after].fingerprint))
+        assert row.near_edited == pytest.approx(alike(row.fingerprint, row.edited_fingerprint))
+
+
 def test_nearest_vectors_match_all_distances(spark):
     draw = np.random.default_rng(9)
     vectors = [(k, draw.normal(0, 10.0 ** draw.integers(-2, 3), 5).tolist()) for k in range(300)]
