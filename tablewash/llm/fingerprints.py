@@ -64,14 +64,13 @@ def fingerprint(text: Column, terms_kept: str) -> Column:
         known = F.filter(terms, inside)
         return F.when(F.size(known) > 0, known).otherwise(terms)
 
-    def of_level(terms: Column, level: int) -> Column:
-        own = F.filter(terms, lambda t: t.bitwiseAND(F.lit(SUBSETS * ((1 << level) - 1))) == 0) if level else terms
-        return _let(own, lambda kept: F.transform(
-            F.array(*map(F.lit, range(SUBSETS))),
-            lambda k: _short_hash(F.filter(kept, lambda t: t.bitwiseAND(F.lit(SUBSETS - 1)) == k))))
+    def of_levels(terms: Column) -> Column:
+        return F.array(_short_hash(terms), *[
+            _short_hash(F.filter(terms, lambda t: t.bitwiseAND(F.lit(SUBSETS * ((1 << level) - 1))) == 0)) for level in range(1, LEVELS)])
 
     def of_subsets(terms: Column) -> Column:
-        return F.flatten(F.array(*[of_level(terms, level) for level in range(LEVELS)]))
+        return F.flatten(F.transform(F.array(*map(F.lit, range(SUBSETS))), lambda k: _let(
+            F.filter(terms, lambda t: t.bitwiseAND(F.lit(SUBSETS - 1)) == k), of_levels)))
 
     return _let(F.sort_array(_let(_terms(text), chosen)), of_subsets)
 
@@ -82,7 +81,7 @@ def _let(value: Column, use) -> Column:
 
 
 def _short_hash(terms: Column) -> Column:
-    return F.when(F.size(terms) > 0, F.lpad(F.hex(F.pmod(F.xxhash64(terms), F.lit(1 << 16))), 4, "0"))
+    return _let(terms, lambda own: F.when(F.size(own) > 0, F.lpad(F.hex(F.pmod(F.xxhash64(own), F.lit(1 << 16))), 4, "0")))
 
 
 def likeness(a: Column, b: Column) -> Column:
