@@ -29,3 +29,8 @@ def _keys(names: pd.Series) -> pd.Series:
 def name_key(col: Column | str) -> Column:
     """The name key of a company name column."""
     return F.pandas_udf(_keys, "string")(F.col(col) if isinstance(col, str) else col)
+
+
+def bare_name_key(col: Column | str) -> Column:
+    """The name key with letters and digits only, so that spaces and punctuation don't tell names apart."""
+    return F.regexp_replace(name_key(col), r"[^\p{L}\p{N}]+", "")

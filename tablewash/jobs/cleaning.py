@@ -408,3 +408,21 @@ SELECT name AS company, round_no, first_date, last_date, n_reports, total_laid_o
        (first_date - lag(last_date) OVER (PARTITION BY ck ORDER BY round_no))::INTEGER AS days_since_previous
 FROM t
 """
+
+
+def repeat_layoff_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely companies stay without another round of layoffs, by days since their last one."""
+    cleaned, coll = cleaned_with_collation(spark, data_dir)
+    return analysis.repeat_layoff_chance(materialize(analysis.company_layoff_rounds(cleaned, collation=coll), "rounds"))
+
+
+REPEAT_CHANCE_SQL = f"""
+WITH r AS ({COMPANY_ROUNDS_SQL}),
+w AS (SELECT round_no, lead(first_date) OVER (PARTITION BY company ORDER BY round_no) AS next_date, last_date,
+        max(last_date) OVER () AS until FROM r),
+d AS (SELECT round_no, (coalesce(next_date, until) - last_date)::INTEGER AS days, next_date IS NOT NULL AS ended FROM w),
+e AS (SELECT DISTINCT round_no, days FROM d WHERE ended),
+n AS (SELECT e.round_no, e.days, count(*) AS n_waiting, count(*) FILTER (WHERE ended AND d.days = e.days) AS n_next
+      FROM e JOIN d ON d.round_no = e.round_no AND d.days >= e.days GROUP BY ALL)
+SELECT *, product(1 - n_next / n_waiting) OVER (PARTITION BY round_no ORDER BY days) AS share_waiting FROM n
+"""

@@ -18,7 +18,7 @@ from tablewash.sources.tables import write_table
 from tablewash.sources.workspace import run_dir
 
 
-def _shared_collation(*tables: DataFrame) -> str | None:
+def shared_collation(*tables: DataFrame) -> str | None:
     """The fast comparison keys if the text of every table allows them, else the collation itself."""
     found = {resolve_collation(table) for table in tables}
     return found.pop() if len(found) == 1 else CI_AI
@@ -27,7 +27,7 @@ def _shared_collation(*tables: DataFrame) -> str | None:
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when until when each distinct report counted, written as a table to look past states up in."""
     raw, batches, retractions = checked_layoffs(spark, data_dir), read_batches(spark, data_dir), read_retractions(spark, data_dir)
-    coll = _shared_collation(raw, report_columns(batches), retractions.select(*RETRACTION_KEY))
+    coll = shared_collation(raw, report_columns(batches), retractions.select(*RETRACTION_KEY))
     return write_table(history.report_history(raw, batches, retractions, coll), f"{run_dir(spark, 'report_history')}/history")
 
 
@@ -35,7 +35,7 @@ def cleaned_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that deliveries and retractions added to the cleaned table or took from it, written as a change list."""
     raw, batches, retractions = checked_layoffs(spark, data_dir), read_batches(spark, data_dir), read_retractions(spark, data_dir)
     received = raw.unionByName(report_columns(batches))
-    coll = _shared_collation(received, retractions.select(*RETRACTION_KEY))
+    coll = shared_collation(received, retractions.select(*RETRACTION_KEY))
     new = clean_layoffs(delete_matching(received, retractions, RETRACTION_KEY, collation=coll), collation=coll)
     changes = history.table_changes(clean_layoffs(raw, collation=coll), new)
     return write_table(changes, f"{run_dir(spark, 'cleaned_table_changes')}/changes")
@@ -51,7 +51,7 @@ def refresh_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     received = checked_layoffs(spark, data_dir).unionByName(report_columns(read_batches(spark, data_dir))).unionByName(exported)
     retractions = read_retractions(spark, data_dir)
     industries, countries = read_industry_aliases(spark, data_dir), read_country_aliases(spark, data_dir)
-    coll = _shared_collation(received, retractions.select(*RETRACTION_KEY), industries, countries)
+    coll = shared_collation(received, retractions.select(*RETRACTION_KEY), industries, countries)
     table = write_table(history.analysis_table(received, retractions, industries, countries, coll), f"{run}/analysis")
     found = {r.check_name: r.n_violations for r in reports.validate_clean(table, collation=coll).collect() if r.n_violations}
     if found:

@@ -89,3 +89,23 @@ def company_layoff_rounds(cleaned: DataFrame, gap_days: int = 30, collation: str
     return days.groupBy("_c", "company", "round_no").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("n").alias("n_reports"),
         F.sum("total").cast("bigint").alias("total_laid_off"), F.min_by("gap", "date").alias("days_since_previous")).drop("_c")
+
+
+def repeat_layoff_chance(rounds: DataFrame) -> DataFrame:
+    """How long companies stay without another round after their first, second or later one (Kaplan-Meier).
+
+    ``rounds`` comes from :func:`company_layoff_rounds`.  A wait that no round
+    has ended yet counts as waiting until the last date known.  Waits are
+    counted per round number and length before anything is put in order.
+    """
+    until = F.lit(rounds.agg(F.max("last_date")).first()[0]).cast("date")
+    ended = rounds.filter(F.col("round_no") > 1).select(
+        (F.col("round_no") - 1).alias("round_no"), F.col("days_since_previous").alias("days"), F.lit(1).alias("ended"))
+    latest = rounds.groupBy("company").agg(F.max_by(F.struct("round_no", "last_date"), "round_no").alias("r")).select("r.*")
+    still_open = latest.select("round_no", F.datediff(until, "last_date").alias("days"), F.lit(0).alias("ended"))
+    waits = ended.unionByName(still_open).groupBy("round_no", "days").agg(F.count("*").alias("n"), F.sum("ended").alias("n_next"))
+    by_days = Window.partitionBy("round_no").orderBy("days")
+    waits = waits.withColumn("n_waiting", F.sum("n").over(
+        Window.partitionBy("round_no").orderBy(F.col("days").desc()))).filter(F.col("n_next") > 0)
+    return waits.select("round_no", "days", "n_waiting", "n_next",
+                        F.product(1 - F.col("n_next") / F.col("n_waiting")).over(by_days).alias("share_waiting"))
