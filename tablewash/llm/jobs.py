@@ -21,6 +21,8 @@ from tablewash.llm.urls import filter_urls
 from tablewash.sources.workspace import run_dir
 
 GOOD_ENOUGH = 0.7
+#: Columns of documents that tell something about a text's quality besides the text.
+QUALITY_METADATA = ("n_chars",)
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -41,12 +43,13 @@ def held_out(doc_id: Column) -> Column:
 def quality_model(documents: DataFrame, labels: DataFrame) -> FactorisationMachine:
     """A quality model fitted on the labelled documents that aren't held out."""
     known = labels.filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return fit_quality(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(known, "doc_id"))
+    rows = documents.select("doc_id", "text", *QUALITY_METADATA, F.xxhash64("text").alias("text_hash"))
+    return fit_quality(rows.join(known, "doc_id"), QUALITY_METADATA)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
-    scores = score_quality(documents, quality_model(documents, _table(spark, folder, "labels")))
+    scores = score_quality(documents, quality_model(documents, _table(spark, folder, "labels")), QUALITY_METADATA)
     return scores.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 

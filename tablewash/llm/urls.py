@@ -152,7 +152,7 @@ def score_urls(pages: DataFrame) -> DataFrame:
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The threshold at which as large a share of blocked as of allowed URLs is judged wrongly."""
+    """The threshold at which as large a share of blocked as of allowed URLs is judged wrongly; the middle one of equally good ones."""
     step = F.floor((F.least(F.greatest("score", F.lit(-SCORE_RANGE)), F.lit(SCORE_RANGE)) + SCORE_RANGE)
                    / (2 * SCORE_RANGE) * (SCORE_BINS - 1)).cast("int")
     counts = np.zeros((2, SCORE_BINS))
@@ -162,7 +162,19 @@ def calibrate(scored: DataFrame) -> float:
         return 0.0
     lost = np.cumsum(counts[1]) / counts[1].sum()
     let_in = 1 - np.cumsum(counts[0]) / counts[0].sum()
-    return float((np.argmin(np.abs(lost - let_in)) + 1) / (SCORE_BINS - 1) * 2 * SCORE_RANGE - SCORE_RANGE)
+    gap = np.abs(lost - let_in)
+    return float((np.flatnonzero(gap == gap.min()).mean() + 1) / (SCORE_BINS - 1) * 2 * SCORE_RANGE - SCORE_RANGE)
+
+
+def held_out_scores(ruled: DataFrame) -> DataFrame:
+    """``verdict`` and ``score`` of the rows with a verdict, each scored by models counted over the other half of the URLs.
+
+    A URL's own characters would raise its score, which no URL without a rule can count on.
+    """
+    known = ruled.filter(F.col("verdict").isNotNull()).select("url", F.col("verdict").alias("ruled"), F.pmod(F.xxhash64("url"), F.lit(2)).alias("half"))
+    halves = [score_urls(known.withColumn("verdict", F.when(F.col("half") != half, F.col("ruled")))).filter(F.col("half") == half)
+              for half in (0, 1)]
+    return halves[0].unionByName(halves[1]).select(F.col("ruled").alias("verdict"), "score")
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -172,13 +184,13 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     null and the URL is allowed if its score reaches the threshold.  A URL
     without a host, null ones included, leads nowhere and is blocked.  Repeated
     rows are judged alike, and if the rules decide no URL, or all in one way,
-    the threshold is 0.  Only ``page_id`` and ``url`` are read.
+    the threshold is 0; an empty table gives an empty result.  Only ``page_id`` and ``url`` are read.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = split.select("*", rule.alias("rule"), verdict.alias("verdict"))
     scored = score_urls(ruled)
-    threshold = calibrate(scored.filter(F.col("verdict").isNotNull()))
+    threshold = calibrate(held_out_scores(ruled))
     own = F.when((F.col("host") != "") & (F.col("score") >= threshold), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")

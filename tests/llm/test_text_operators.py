@@ -10,16 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.llm.fingerprints import fingerprint_with_edits, lexicon
-from tablewash.llm.jobs import GOOD_ENOUGH
+from tablewash.llm.jobs import GOOD_ENOUGH, document_quality
 from tablewash.llm.mixing import mix_sources
 from tablewash.llm.neighbours import nearest
 from tablewash.llm.packing import hilbert_key, pack
-from tablewash.llm.quality import fit_quality, score_quality
+from tablewash.llm.quality import FactorisationMachine, fit_quality, score_quality
 from tablewash.llm.repeats import SuffixSorter, difference_cover, remove_repeats
 from tablewash.llm.sequences import open_sequences, read_documents, write_sequences
 from tablewash.llm.similar import similar_groups
 from tablewash.llm.tokencount import count_tokens, count_words
-from tablewash.llm.urls import filter_urls
+from tablewash.llm.urls import filter_urls, held_out_scores, score_urls
 from tablewash.sources.workspace import run_dir
 
 SCHEMA = "doc_id long, text string, source string, `text_hash` string, place string"
@@ -260,6 +260,39 @@ def test_url_scores_match_models_with_a_count_for_every_context(spark):
     assert np.allclose([found[k] for k in range(len(urls))], expected, atol=1e-9)
 
 
+def test_a_url_does_not_vouch_for_itself(spark):
+    """Random URLs with random verdicts: models that know a URL tell its verdict, held-out ones can't."""
+    draw = np.random.default_rng(17)
+    rows = [("".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 60)), ("allow", "block")[k % 2]) for k in range(400)]
+    table = spark.createDataFrame(rows, "url string, verdict string").repartition(3)
+    gaps = []
+    for scored in (score_urls(table), held_out_scores(table)):
+        found = scored.select("verdict", "score").collect()
+        assert len(found) == 400
+        gaps.append(np.subtract(*(np.mean([r.score for r in found if r.verdict == v]) for v in ("allow", "block"))))
+    assert gaps[0] > 1 and abs(gaps[1]) < 0.05
+
+
+def test_interactions_equal_a_sum_over_all_pairs():
+    draw = np.random.default_rng(19)
+    machine = FactorisationMachine(0.3, draw.normal(size=50), draw.normal(size=(50, 8)))
+    sizes = [1, 7, 20]
+    rows, numbers, values = np.repeat(np.arange(3), sizes), draw.integers(0, 50, 28), draw.normal(size=28)
+    for row, found in enumerate(machine.raw(rows, numbers, values, 3)[0]):
+        own = [(machine.vectors[n] * v, machine.weights[n] * v) for n, v in zip(numbers[rows == row], values[rows == row])]
+        pairs = sum(own[a][0] @ own[b][0] for a in range(len(own)) for b in range(a))
+        assert found == pytest.approx(0.3 + sum(w for _, w in own) + pairs)
+
+
+def test_document_quality_learns_only_from_labels_that_are_not_held_out(spark, sf_mid):
+    found = document_quality(spark, sf_mid).collect()
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
+    assert len(found) == spark.read.parquet(f"{sf_mid}/documents.parquet").count()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == (r.score >= 0.7) for r in found)
+    good, bad = ([r.score for r in found if r.held_out and labels.get(r.doc_id) == k] for k in (1, 0))
+    assert np.mean([g > b for g in good for b in bad]) > 0.9
+
+
 def test_quality_scores_on_held_out_texts(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     known = documents.join(labels.withColumnRenamed("quality", "label"), "doc_id")
