@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewash.llm.jobs import GOOD_ENOUGH, mix_documents, pack_documents, quality_model
+from tablewash.llm.jobs import GOOD_ENOUGH, QUALITY_METADATA, mix_documents, pack_documents, quality_model
 from tablewash.llm.quality import score_quality
 from tablewash.llm.repeats import remove_repeats
 from tablewash.llm.similar import similar_groups
@@ -33,7 +33,7 @@ def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents that the quality model rejects; null and empty texts are judged as empty ones."""
     model = quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, carried=tuple(docs.columns)).filter(F.col("score") >= GOOD_ENOUGH).select("row.*")
+    return score_quality(docs, model, QUALITY_METADATA, carried=tuple(docs.columns)).filter(F.col("score") >= GOOD_ENOUGH).select("row.*")
 
 
 def drop_equal_rows(docs: DataFrame) -> DataFrame:
