@@ -96,6 +96,15 @@ def _near_pairs_by_keys(distinct_rows: DataFrame, cols: list[str], keys: list[Co
                         F.element_at(other, F.col("l._i") + 1).alias("other_value"))
 
 
+def spread(exploded: DataFrame) -> DataFrame:
+    """Has joins with this table shuffle it.
+
+    Spark judges an exploded table by its size before the explosion, and would
+    send one that seems small whole through the driver to every task.
+    """
+    return exploded.hint("merge")
+
+
 def deletion_variants(name: Column) -> Column:
     """The name itself and every string made by deleting one of its characters."""
     n = F.length(name)
@@ -112,9 +121,10 @@ def one_edit_links(keys: DataFrame, key: str = "name_key", min_length: int = 8)
     k = keys.select(F.col(key).alias("_nk")).filter(F.length("_nk") >= min_length).distinct()
     variants = k.select("_nk", F.explode(deletion_variants(F.col("_nk"))).alias("_v")).distinct()
     a, b = variants.alias("a"), variants.alias("b")
-    cand = a.join(b, (F.col("a._v") == F.col("b._v")) & (F.col("a._nk") < F.col("b._nk")))
+    cand = a.join(spread(b), (F.col("a._v") == F.col("b._v")) & (F.col("a._nk") < F.col("b._nk")))
     cand = cand.select(F.col("a._nk").alias("a"), F.col("b._nk").alias("b")).distinct()
-    return cand.filter(F.levenshtein("a", "b") == 1)
+    # The join checks this for each name with itself too, which takes long for a long name.
+    return cand.filter(F.when(F.col("a") < F.col("b"), F.levenshtein("a", "b", 1)) == 1)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -128,6 +128,18 @@ def test_name_links_and_components(spark):
     assert comps["zosavohealthy"] == "zosavohealth"
 
 
+def sent_whole(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return "Broadcast" in plan or "SortMergeJoin" not in plan
+
+
+def test_names_without_single_letters_are_shuffled(spark):
+    """There are far more of them than names: sent whole to every task, they would fill the driver's memory."""
+    links = one_edit_links(spark.sql("select * from values ('northwind'), ('northwinds') as t(name)"), "name")
+    assert not sent_whole(links)
+    assert [tuple(r) for r in links.collect()] == [("northwind", "northwinds")]
+
+
 def test_industry_suggestions_beat_the_country_baseline(spark, data_root):
     cleaned, coll = cleaning.cleaned_with_collation(spark, os.path.join(data_root, "sf0.01"))
     cleaned = cleaned.checkpoint()
