@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import parse_date_text
 from tablewash.functions.names import bare_name_key
 from tablewash.functions.text import CI_AI, text_key
+from tablewash.operators.similarity import spread
 from tablewash.sources.workspace import materialize
 
 MOST_EDITS = 2
@@ -55,7 +56,7 @@ def _near_names(names: DataFrame, known: DataFrame) -> DataFrame:
         return table.filter(F.length(name) <= LONGEST_BY_DELETION).select(name, F.explode(_deletions(F.col(name))).alias("part"))
 
     edits = F.levenshtein("outlet_key", "company_key", MOST_EDITS)
-    pairs = [candidates("outlet_key", longest, MOST_EDITS).join(candidates("company_key", longest, 0), "part")
+    pairs = [candidates("outlet_key", longest, MOST_EDITS).join(spread(candidates("company_key", longest, 0)), "part")
              .select("outlet_key", "company_key", edits.alias("edits")).filter(F.col("edits") >= 0) for longest in (False, True)]
     return pairs[0].unionByName(pairs[1]).distinct()
 

@@ -15,6 +15,7 @@ from tablewash.operators.duplicates import drop_duplicate_rows
 from tablewash.operators.similarity import connected_components, near_duplicate_pairs, one_edit_links
 from tablewash.operators.rows import sort_rows
 from tablewash.plans.cleaning import clean_layoffs
+from tablewash.plans.outlets import _near_names
 from tablewash.plans.predict import holdout_accuracy
 from tablewash.plans.reports import distinct_values
 from tablewash.sources.layoffs import read_layoffs
@@ -140,6 +141,11 @@ def test_names_without_single_letters_are_shuffled(spark):
     assert [tuple(r) for r in links.collect()] == [("northwind", "northwinds")]
 
 
+def test_parts_of_outlets_names_are_shuffled(spark):
+    names = spark.sql("select * from values ('northwind'), ('northwinds') as t(name)")
+    assert not sent_whole(_near_names(names.toDF("outlet_key"), names.toDF("company_key")))
+
+
 def test_industry_suggestions_beat_the_country_baseline(spark, data_root):
     cleaned, coll = cleaning.cleaned_with_collation(spark, os.path.join(data_root, "sf0.01"))
     cleaned = cleaned.checkpoint()
