@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import CI_AI_FOLDED, keyed, resolve_collation, text_key
-from tablewash.operators.similarity import connected_components
+from tablewash.operators.similarity import connected_components, spread
 from tablewash.plans.matching import normalised
 from tablewash.sources.layoffs import REPORT_NAMES
 from tablewash.sources.workspace import materialize
@@ -73,7 +73,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
               for side, part, fields in told for shift in (0, BLOCK_DAYS // 2)]
     members = able.select("node", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
     a, b = (members.withColumnRenamed("node", side) for side in "ab")
-    return a.join(b, "block").filter("a < b").select("a", "b").distinct()
+    return a.join(spread(b), "block").filter("a < b").select("a", "b").distinct()
 
 
 def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
