@@ -18,6 +18,7 @@ from tablewash.plans.cleaning import clean_layoffs
 from tablewash.plans.outlets import _near_names
 from tablewash.plans.predict import holdout_accuracy
 from tablewash.plans.reports import distinct_values
+from tablewash.plans.reviewed import candidates
 from tablewash.sources.layoffs import read_layoffs
 
 
@@ -146,6 +147,14 @@ def test_parts_of_outlets_names_are_shuffled(spark):
     assert not sent_whole(_near_names(names.toDF("outlet_key"), names.toDF("company_key")))
 
 
+def test_blocks_of_outlet_reports_are_shuffled(spark):
+    reports = spark.sql("select * from values (1L, 'northwind', 5, 'Oslo', 10, 0.1D, 'Seed', 3), (2L, 'northwind', 6, 'Oslo', 10, 0.1D, 'Seed', 3)"
+                        " as t(node, root, day, location, total_laid_off, percentage_laid_off, stage, funds_raised_millions)")
+    pairs = candidates(reports)
+    assert not sent_whole(pairs)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_industry_suggestions_beat_the_country_baseline(spark, data_root):
     cleaned, coll = cleaning.cleaned_with_collation(spark, os.path.join(data_root, "sf0.01"))
     cleaned = cleaned.checkpoint()
