@@ -4,6 +4,7 @@ near duplicates, name clusters and industry suggestions agree with brute force."
 import itertools
 import math
 import os
+import re
 
 import duckdb
 import pytest
@@ -118,6 +119,13 @@ def test_near_duplicate_pairs_against_all_pairs(spark):
     assert got == sorted(want, key=repr)
 
 
+def test_near_duplicates_fetch_rows_without_their_keys(spark):
+    rows = spark.createDataFrame([("Ácme", "Oslo", 1), ("ACME", "Bergen", 1), ("Other", "Oslo", 2)], "company string, location string, n int")
+    pairs = near_duplicate_pairs(rows, CI_AI_FOLDED)
+    assert not re.search(r"FileScan parquet \[[^\]]*_k0", plan_text(pairs))
+    assert [tuple(r) for r in pairs.collect()] == [("ACME", "Bergen", 1, "location", "Oslo")]
+
+
 def test_name_links_and_components(spark):
     # Made-up names: a chain of single edits, a pair, and names too short to link.
     names = ["quenvalepay", "quenvalepax", "quenvalepaxx", "zosavohealth", "zosavohealthy", "abcdefg", "abcdefgh"]
