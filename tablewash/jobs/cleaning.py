@@ -95,7 +95,7 @@ def apply_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     coll = resolve_collation(raw)
     if coll != resolve_collation(retractions, RETRACTION_KEY):
         coll = CI_AI
-    kept = delete_matching(raw, retractions, RETRACTION_KEY, collation=coll)
+    kept = materialize(delete_matching(raw, retractions, RETRACTION_KEY, collation=coll), "kept_reports")
     return tables.write_table(cleaning.clean_layoffs(kept, collation=coll),
                               f"{run_dir(spark, 'apply_retractions')}/cleaned")
 

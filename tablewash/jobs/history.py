@@ -15,7 +15,7 @@ from tablewash.sources.layoffs import (
     read_retractions, report_columns,
 )
 from tablewash.sources.tables import write_table
-from tablewash.sources.workspace import run_dir
+from tablewash.sources.workspace import materialize, run_dir
 
 
 def shared_collation(*tables: DataFrame) -> str | None:
@@ -36,7 +36,8 @@ def cleaned_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, batches, retractions = checked_layoffs(spark, data_dir), read_batches(spark, data_dir), read_retractions(spark, data_dir)
     received = raw.unionByName(report_columns(batches))
     coll = shared_collation(received, retractions.select(*RETRACTION_KEY))
-    new = clean_layoffs(delete_matching(received, retractions, RETRACTION_KEY, collation=coll), collation=coll)
+    kept = materialize(delete_matching(received, retractions, RETRACTION_KEY, collation=coll), "kept_reports")
+    new = clean_layoffs(kept, collation=coll)
     changes = history.table_changes(clean_layoffs(raw, collation=coll), new)
     return write_table(changes, f"{run_dir(spark, 'cleaned_table_changes')}/changes")
 

@@ -57,6 +57,12 @@ def clean_layoffs(df: DataFrame, trim_company: bool = False, strict_dates: bool
     """
     collation = resolve_collation(df, None, collation)
     distinct = materialize(drop_duplicate_rows(df, collation=collation), "distinct_reports")
+    return clean_distinct(distinct, trim_company, strict_dates, collation)
+
+
+def clean_distinct(distinct: DataFrame, trim_company: bool = False, strict_dates: bool = False,
+                   collation: str | None = CI_AI) -> DataFrame:
+    """The cleaning of reports of which no two are equal."""
     return drop_all_null_rows(correct_values(distinct, trim_company, strict_dates, collation), MEASURES)
 
 
@@ -79,7 +85,7 @@ def clean_until_stable(df: DataFrame, collation: str | None = CI_AI) -> DataFram
     fill in finds none among fewer reports.
     """
     collation = resolve_collation(df, None, collation)
-    return drop_duplicate_rows(clean_layoffs(df, collation=collation), collation=collation)
+    return drop_duplicate_rows(materialize(clean_layoffs(df, collation=collation), "cleaned_reports"), collation=collation)
 
 
 def trace_cleaning(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:

@@ -75,8 +75,8 @@ def analysis_table(reports: DataFrame, retractions: DataFrame, industry_aliases:
     No two rows are equal, and neither the order in which reports arrived nor a
     repeated delivery changes the result.
     """
-    kept = delete_matching(reports, retractions, RETRACTION_KEY, collation=collation)
+    kept = materialize(delete_matching(reports, retractions, RETRACTION_KEY, collation=collation), "kept_reports")
     out = clean_layoffs(kept, collation=collation)
     out = standardize_with_aliases(out, "industry", industry_aliases, "alias", "industry", collation)
     out = standardize_with_aliases(out, "country", country_aliases, "alias", "country", collation, strip_suffix=COUNTRY_SUFFIX)
-    return drop_duplicate_rows(out, collation=collation)
+    return drop_duplicate_rows(materialize(out, "standardized_reports"), collation=collation)

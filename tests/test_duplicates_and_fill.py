@@ -7,6 +7,7 @@ exact copies, NULLs, '' and ' ' collide often.  The spellings are made up.
 import collections
 import unicodedata
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -160,3 +161,22 @@ def test_a_report_with_many_copies_is_traced_and_stays_stable(spark):
                                           ("Acme", "duplicate", "Food", "Italy", 300), ("Acme", "no_measure", "Food", None, 2)}
     once = clean_until_stable(df)
     assert once.count() == clean_layoffs(once).count() == 1
+
+
+@pytest.mark.parametrize("collation", [CI_AI, CI_AI_FOLDED])
+def test_duplicates_meet_in_one_of_many_tasks(spark, monkeypatch, collation):
+    monkeypatch.setattr(dup, "LEAST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(dup, "COMMON_ROWS", 100)
+    names = ["Café", "CAFE", "cafe", None, "Bolt", "bolt"]
+    rows = [(names[i % 6], "Food", i // 6 % 50) for i in range(600)] + [("Bolt", None, 1)] * 400 + [("BOLT", None, 1)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    kept = sorted((tuple(r) for r in dup.drop_duplicate_rows(df, collation=collation).collect()), key=repr)
+    assert kept == [r[:-1] for r in expected_numbering(rows) if r[-1] == 1]
+
+
+def test_no_task_sorts_a_whole_file_part_for_duplicates(spark, sf_small):
+    df = spark.read.parquet(f"{sf_small}/layoffs.parquet")
+    plan = dup.drop_duplicate_rows(df, collation=CI_AI_FOLDED)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    # The plan lists each step above the one that it reads from.
+    assert plan.index("Sort [") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]

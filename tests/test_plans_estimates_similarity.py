@@ -34,7 +34,7 @@ def test_cleaning_plan_has_no_python_or_cartesian_product(spark, sf_small):
     for plan in (distinct, plan_text(clean_layoffs(raw, collation=CI_AI_FOLDED))):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
-    # Duplicate removal aggregates partially before its shuffle.
+    # Duplicate removal keeps one row of each group, without a window over all of its rows.
     assert "partial_min" in distinct
 
 
