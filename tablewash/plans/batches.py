@@ -191,7 +191,7 @@ def _merge(new_rows: DataFrame, state_dir: str, log: list[tuple], marks: list[tu
     out = f"{state_dir}/v{version}-{uuid.uuid4().hex}"
     _write_buckets(drop_duplicate_rows(received, collation=collation), f"{out}/distinct", collation, buckets)
     distinct = spark.read.schema(RAW_SCHEMA).parquet(f"{out}/distinct")
-    _write_buckets(cleaning.clean_layoffs(distinct, collation=collation), f"{out}/cleaned", collation, buckets)
+    _write_buckets(cleaning.clean_distinct(distinct, collation=collation), f"{out}/cleaned", collation, buckets)
     # A touched bucket with no rows left reads as empty from this version's folder.
     new_log = [("bucket", b, version, out, buckets) for b in sorted(touched)]
     new_log += [(kind, ident, version, out, buckets) for kind, ident in marks]

@@ -333,3 +333,13 @@ def test_exports_are_parsed_and_cleaned(spark, tmp_path):
         ("Acorn", "Bergen", "Crypto", None, "0.2", date(2022, 12, 31), "Seed", "Norway", None),
         ("Birch, Inc", "Rome", "Retail", 7, None, date(2024, 1, 2), None, "Italy", 9),
     }
+
+
+def test_merge_removes_duplicates_once(spark, sf_small, monkeypatch):
+    from tablewash.plans import cleaning
+    calls = []
+    for module in (batch_plan, cleaning):
+        monkeypatch.setattr(module, "drop_duplicate_rows", lambda *a, _real=module.drop_duplicate_rows, **k: calls.append(1) or _real(*a, **k))
+    batches = spark.read.parquet(os.path.join(sf_small, "layoff_batches.parquet"))
+    batch_plan.merge_batches(read_layoffs(spark, sf_small), batches, fresh(spark))
+    assert len(calls) == 1
