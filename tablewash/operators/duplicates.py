@@ -51,9 +51,11 @@ def _order(df: DataFrame, order_by: Sequence[str] | None) -> list[str]:
     return first + [c for c in df.columns if c not in first]
 
 
-def _dealt_by_key(df: DataFrame, keys: Sequence[str], collation: str | None) -> DataFrame:
+def _dealt_by_key(df: DataFrame, keys: Sequence[str], collation: str | None, copies: str) -> DataFrame:
     """The rows shuffled by the comparison keys of ``keys``, with exact copies of very common rows collapsed before.
 
+    ``copies`` names a new column that tells how many rows each one stands for.
+
     Aggregating ahead of the shuffle would have each task hold the distinct rows
     of a whole file part.  The keys aren't moved, but computed again afterwards.
     """
@@ -61,10 +63,12 @@ def _dealt_by_key(df: DataFrame, keys: Sequence[str], collation: str | None) ->
     sizes = df.groupBy(group.alias("_group")).agg(F.count("*").alias("_n")).collect()
     rows = sum(r["_n"] for r in sizes)
     common = [r["_group"] for r in sizes if r["_n"] >= max(COMMON_ROWS, rows // 1000)]
+    out = df.withColumn(copies, F.lit(1).cast("long"))
     if common:
-        df = df.filter(~group.isin(common)).unionByName(df.filter(group.isin(common)).dropDuplicates())
+        counted = df.filter(group.isin(common)).groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count("*").alias(copies))
+        out = out.filter(~group.isin(common)).unionByName(counted)
     tasks = max(1, rows // ROWS_PER_TASK, min(rows // LEAST_ROWS_PER_TASK, MOST_SMALL_TASKS))
-    return df.repartition(tasks, *key_columns(df, keys, collation))
+    return out.repartition(tasks, *key_columns(df, keys, collation))
 
 
 def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None,
@@ -81,7 +85,7 @@ def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None,
     if is_binary(collation) and keys == cols:
         return df.dropDuplicates()
     order = _order(df, order_by)
-    kdf, knames = keyed(_dealt_by_key(df, keys, collation), keys, collation, prefix="_dd")
+    kdf, knames = keyed(_dealt_by_key(df, keys, collation, "_dd_n"), keys, collation, prefix="_dd")
     best = F.min(F.struct(*[F.col(_q(c)) for c in order])).alias("_row")
     return kdf.groupBy(*knames).agg(best).select(*[F.col(f"_row.{_q(c)}").alias(c) for c in cols])
 
@@ -156,24 +160,28 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] | None = None,
     ``min_surplus`` surplus rows are returned.
 
     The counts are two aggregations of fixed-width counters (hash aggregation
-    with binary keys, partial before each shuffle); the spellings, which need
-    a string minimum, are taken only for the groups that are returned.
+    with binary keys), the first in tasks of a bounded number of rows.  The
+    spellings, which need a string minimum, are taken only for the groups that
+    are returned, and from the different spellings of each.
     """
     keys = _keys(df, keys)
     cols = list(df.columns)
-    full, fnames = keyed(df, cols, collation, prefix="_dc_f")
+    full, fnames = keyed(_dealt_by_key(df, cols, collation, "_dc_c"), cols, collation, prefix="_dc_f")
     knames = [fnames[cols.index(k)] for k in keys]
-    rows = full.groupBy(*fnames).agg(F.count(F.lit(1)).alias("_dc_n"))
+    rows = full.groupBy(*fnames).agg(F.sum("_dc_c").alias("_dc_n"))
     groups = rows.groupBy(*knames).agg(F.sum("_dc_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
     groups = groups.filter((F.col("n_rows") >= min_rows) & (F.col("n_rows") - F.col("n_distinct") >= min_surplus))
     wanted = groups.select(*[F.col(k).alias(f"_w{i}") for i, k in enumerate(knames)])
+    spelled, snames = keyed(df.select(*[F.col(_q(k)) for k in keys]), keys, collation, prefix="_dc_s")
     in_group = None
-    for i, k in enumerate(knames):
-        c = full[k].eqNullSafe(wanted[f"_w{i}"])
+    for i, k in enumerate(snames):
+        c = spelled[k].eqNullSafe(wanted[f"_w{i}"])
         in_group = c if in_group is None else in_group & c
-    spellings = full.join(wanted, in_group, "left_semi").groupBy(*knames) \
+    # Hashing leaves few rows for the minimum, which sorts them.
+    spelled = spelled.join(wanted, in_group, "left_semi").groupBy(*snames, *[F.col(_q(k)) for k in keys]).agg(F.count("*"))
+    spellings = spelled.groupBy(*snames) \
         .agg(*[F.min(_q(k)).alias(f"_sp{i}") for i, k in enumerate(keys)])
-    spellings = spellings.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(knames)],
+    spellings = spellings.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(snames)],
                                  *[f"_sp{i}" for i in range(len(keys))])
     match = None
     for i, k in enumerate(knames):

@@ -180,3 +180,13 @@ def test_no_task_sorts_a_whole_file_part_for_duplicates(spark, sf_small):
     assert plan.count("Exchange") == 1
     # The plan lists each step above the one that it reads from.
     assert plan.index("Sort [") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+@pytest.mark.parametrize("collation", [CI_AI, CI_AI_FOLDED])
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, collation):
+    monkeypatch.setattr(dup, "LEAST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(dup, "COMMON_ROWS", 100)
+    rows = [("Café", "Food", 1), ("CAFE", "food", 1), ("cafe", None, 2), (None, None, 3), (None, None, 3)] + [("Bolt", None, 1)] * 400 + [("bolt", None, 1)]
+    counts = dup.duplicate_counts(spark.createDataFrame(rows, SCHEMA), ["company"], collation)
+    assert {tuple(r) for r in counts.collect()} == {("CAFE", 3, 2), (None, 2, 1), ("Bolt", 401, 1)}
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
