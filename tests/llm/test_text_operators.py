@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewash.llm import neighbours
 from tablewash.llm.fingerprints import fingerprint_with_edits, lexicon
 from tablewash.llm.jobs import GOOD_ENOUGH, document_quality
 from tablewash.llm.mixing import mix_sources
@@ -196,6 +197,18 @@ def test_nearest_vectors_match_all_distances(spark):
     assert nearest(table.limit(0), table, 10).count() == 0
 
 
+def test_vectors_beyond_the_known_distance_are_left_out():
+    draw = np.random.default_rng(3)
+    vectors, ids = draw.normal(size=(400, 8)), np.arange(400)
+    known = neighbours._reach(ids[:20], vectors[:20], ids[:200], vectors[:200], 5).max(axis=1)
+    rows, found, far = neighbours._tile(ids[:20], vectors[:20], ids[200:], vectors[200:], 5, known)
+    distances = np.sqrt(((vectors[:20, None] - vectors[None, 200:]) ** 2).sum(axis=2))
+    for k in range(20):
+        near = [j for j in np.argsort(distances[k])[:5] if distances[k, j] <= known[k]]
+        assert found[rows == k].tolist() == [200 + j for j in near] and np.array_equal(far[rows == k], distances[k, near])
+    assert len(found) < 100
+
+
 def test_word_counts_match_a_full_search():
     pieces = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -2.2, "aba": -2.4, "é": -3.0}
 
