@@ -193,9 +193,13 @@ def score_quality(documents: DataFrame, machine: FactorisationMachine, metadata:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            # A carried text is read where it stands, so that it isn't sent twice.
+            text, *known = (batch.column("row").field(list(carried).index(c)) if c in carried else batch.column(c) for c in read)
+            whole = pa.RecordBatch.from_arrays([batch.column("row"), text, *known], names=["row", "text", *metadata])
+            for part in slices(whole):
                 scores = shared.value.score(*features(part.column(1), part.columns[2:]), len(part))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], names=["row", "score"])
 
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), "text", *metadata)
+    read = ("text", *metadata)
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), *[c for c in read if c not in carried])
     return rows.mapInArrow(judge, f"row {dict(rows.dtypes)['row']}, score double")

@@ -14,7 +14,9 @@ that this left in different components are compared with each other.  Of these,
 pairs whose sets differ too much by their marks are dropped before any text is
 fetched: a set's marks say for each of a few hundred bins whether it holds an
 odd number of shingles there, so two sets differ in at least as many shingles
-as their marks differ in bins.
+as their marks differ in bins.  Long sets crowd these bins, so the texts of the
+pairs left get finer marks, with more bins the longer they are; only pairs that
+these can't tell apart either bring their texts together.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ ORDERS = (1, 2, 3)
 COMMON_SHARE = 1 / 16384
 #: A set's marks are so many 64-bit words.
 MARK_WORDS = 8
+#: Finer marks have at least so many bins for each shingle.
+FINE_BINS = 4
+#: Texts that are marked at once.
+MARKED_TEXTS = 256
 #: Tables of up to so many short rows are sent to all tasks; longer ones are joined by shuffling.
 SENT_ROWS = 1_000_000
 
@@ -117,6 +123,27 @@ def _marks(rows: np.ndarray, found: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words) if words else np.zeros(0, np.int64)))
 
 
+def _fine_marks(rows: np.ndarray, found: np.ndarray, n: int) -> list[bytes]:
+    """Marks with a power of two of bins, by the size of each row's set."""
+    counts = np.maximum(np.bincount(rows, minlength=n), 16)
+    bins = 1 << np.ceil(np.log2(FINE_BINS * counts)).astype(np.int64)
+    ends = np.cumsum(bins)
+    place = (mix(found ^ np.uint64(55)) & (bins[rows] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount((ends - bins)[rows] + place, minlength=ends[-1] if n else 0) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    return [packed[(end - size) // 8:end // 8] for end, size in zip(ends.tolist(), bins.tolist())]
+
+
+def _bins_apart(marks: bytes, other: bytes) -> int:
+    """In how many bins two sets' finer marks differ; the longer ones are folded to the length of the others."""
+    short, long = sorted((marks, other), key=len)
+    folded, size = int.from_bytes(long, "little"), 8 * len(long)
+    while size > 8 * len(short):
+        size //= 2
+        folded = (folded >> size) ^ (folded & ((1 << size) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def _read_heads(texts: DataFrame, size: int, percent: int, orders) -> DataFrame:
     """``doc_id``, ``node``, ``n_shingles``, marks and the prefix under the first order of every text.
 
@@ -155,13 +182,13 @@ def _links(pairs: DataFrame, texts: DataFrame, read: DataFrame, size: int, perce
     """The pairs of nodes (a, b) that share a prefix shingle under the other orders too and whose sets are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weight = np.cumsum(batch.column("a_bytes").to_numpy() + batch.column("b_bytes").to_numpy())
+            weight = np.cumsum(batch.column("a_n_bytes").to_numpy() + batch.column("b_n_bytes").to_numpy())
             for cut in np.split(np.arange(len(batch)), np.searchsorted(weight, np.arange(SLICE_BYTES, weight[-1], SLICE_BYTES))) if len(batch) else []:
                 if not len(cut):
                     continue
                 part, n = batch.slice(cut[0], len(cut)), len(cut)
                 both = pa.array([text_of(packed.as_py(), length.as_py()) for side in "ab" for packed, length in
-                                 zip(part.column(f"{side}_packed"), part.column(f"{side}_bytes"))], pa.binary())
+                                 zip(part.column(f"{side}_packed"), part.column(f"{side}_n_bytes"))], pa.binary())
                 rows, found = shingles(*text_bytes(both), size)
                 counts = np.bincount(rows, minlength=2 * n)
                 near = np.ones(n, dtype=bool)
@@ -177,10 +204,28 @@ def _links(pairs: DataFrame, texts: DataFrame, read: DataFrame, size: int, perce
     chosen = materialize(read.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared_nodes")
     wanted = materialize(compress_texts(texts.join(_small(chosen), "doc_id").select("node", "text")), "compared_texts")
 
-    def side(name: str) -> DataFrame:
-        return wanted.select(F.col("node").alias(name), F.col("packed").alias(f"{name}_packed"), F.col("n_bytes").alias(f"{name}_bytes"))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), MARKED_TEXTS):
+                part = batch.slice(start, MARKED_TEXTS)
+                raw = pa.array([text_of(packed.as_py(), length.as_py()) for packed, length in zip(part.column(1), part.column(2))], pa.binary())
+                rows, found = shingles(*text_bytes(raw), size)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.bincount(rows, minlength=len(part)).astype(np.int64)),
+                                                  pa.array(_fine_marks(rows, found, len(part)), pa.binary())], names=["node", "size", "marks"])
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, a_size, a_marks, b_size, b_marks = (column.to_pylist() for column in batch.columns)
+            near = [(100 + percent) * _bins_apart(x, y) <= (100 - percent) * (n + m) for n, m, x, y in zip(a_size, b_size, a_marks, b_marks)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*[F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in table.columns])
 
-    return side("a").join(_small(pairs), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    marked = materialize(wanted.select("node", "packed", "n_bytes").mapInArrow(mark, "node long, size long, marks binary"), "compared_marks")
+    both = side(marked, "a").join(_small(pairs), "a").join(side(marked, "b"), "b")
+    near = materialize(both.select("a", "b", "a_size", "a_marks", "b_size", "b_marks").mapInArrow(tell, "a long, b long"), "near_marks")
+    return side(wanted, "a").join(_small(near), "a").join(side(wanted, "b"), "b").mapInArrow(compare, "a long, b long")
 
 
 def _could_match(n: Column, other: Column, before: Column, percent: int) -> Column:
@@ -213,9 +258,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     # The place comes first in the rank, so the leader has the fewest shingles before the shared one.
     rank = F.shiftleft(F.col("place").cast("long"), 40) + F.shiftrightunsigned("node", 24)
-    members = read.select("node", "n_shingles", F.posexplode("head").alias("place", "shingle")).withColumn("rank", rank)
-    first = members.groupBy("shingle").agg(F.count("*").alias("times"), F.min("rank").alias("first")).filter("times > 1")
-    often = materialize(members.join(first.select("shingle", "first"), "shingle"), "frequent_heads")
+    members = read.select("node", "n_shingles", F.posexplode("head").alias("place", "shingle"))
+    first = members.groupBy("shingle").agg(F.count("*").alias("times"), F.min(rank).alias("first")).filter("times > 1")
+    # Written first, so that what this shuffles is gone before the members are shuffled.
+    first = materialize(first.select("shingle", "first"), "first_heads")
+    often = materialize(members.join(first, "shingle").withColumn("rank", rank), "frequent_heads")
     leaders = often.filter(F.col("rank") == F.col("first")).groupBy("shingle").agg(
         F.min(F.struct("node", "n_shingles", "place")).alias("leader"))
     shared = materialize(often.drop("rank", "first").join(leaders, "shingle").select(

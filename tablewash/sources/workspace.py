@@ -10,10 +10,14 @@ writes under a fresh sub-folder, so runs never collide and nothing is deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
+#: Has Spark remove the files of a query's shuffles as soon as the query ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,12 +38,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tablewash/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside leave no shuffle files behind.
+
+    Otherwise these stay until the garbage collector of Spark's driver finds
+    the query, so the disk of a job with many steps would hold all of them at once.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once as a Parquet table in a fresh run folder and read it back.
 
     Cuts the lineage like a reliable checkpoint, but computes the plan only
-    once and stores it columnar, so later scans prune columns.
+    once and stores it columnar, so later scans prune columns.  What the plan
+    shuffled is removed once the table is written.
     """
     path = f"{run_dir(df.sparkSession, 'materialized')}/{label}"
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,6 +24,28 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def shuffle_files_left(spark):
+    """The shuffle files made since the test began that stay on disk."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def found():
+        files = manager.getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before = found()
+
+    def left():
+        # Spark removes files in the background.
+        for _ in range(100):
+            if not found() - before:
+                break
+            time.sleep(0.1)
+        return found() - before
+
+    return left
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """Folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""

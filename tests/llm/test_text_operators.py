@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.llm import neighbours
+from tablewash.llm import neighbours, similar
 from tablewash.llm.fingerprints import fingerprint_with_edits, lexicon
 from tablewash.llm.jobs import GOOD_ENOUGH, document_quality
 from tablewash.llm.mixing import mix_sources
@@ -209,6 +209,16 @@ def test_vectors_beyond_the_known_distance_are_left_out():
     assert len(found) < 100
 
 
+def test_finer_marks_never_tell_more_than_the_difference():
+    draw = np.random.default_rng(4)
+    for n, m in ((5, 9), (300, 300), (900, 1100)):
+        kinds = draw.integers(0, 1 << 63, 2000, dtype=np.uint64)
+        a, b = set(kinds[:n].tolist()), set(kinds[n // 2:n // 2 + m].tolist())
+        rows, found = np.repeat([0, 1], [len(a), len(b)]), np.array([*a, *b], dtype=np.uint64)
+        apart = similar._bins_apart(*similar._fine_marks(rows, found, 2))
+        assert len(a ^ b) / 2 < apart <= len(a ^ b)
+
+
 def test_word_counts_match_a_full_search():
     pieces = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -2.2, "aba": -2.4, "é": -3.0}
 

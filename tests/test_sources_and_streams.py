@@ -343,3 +343,10 @@ def test_merge_removes_duplicates_once(spark, sf_small, monkeypatch):
     batches = spark.read.parquet(os.path.join(sf_small, "layoff_batches.parquet"))
     batch_plan.merge_batches(read_layoffs(spark, sf_small), batches, fresh(spark))
     assert len(calls) == 1
+
+
+def test_written_steps_leave_no_shuffle_files(spark, shuffle_files_left):
+    from tablewash.sources.workspace import materialize
+
+    rows = materialize(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    assert not shuffle_files_left() and rows.count() == 10
