@@ -9,6 +9,7 @@ import pytest
 from tablewash.functions.text import CI_AI
 from tablewash.jobs import inspect
 from tablewash.operators.duplicates import drop_duplicate_rows
+from tablewash.plans import consistency
 from tablewash.plans.consistency import column_dependencies
 from tablewash.sources.layoffs import read_layoffs
 
@@ -51,3 +52,11 @@ def test_text_that_only_the_collator_can_compare(spark):
     found = {tuple(r) for r in column_dependencies(table, share=0, collation=CI_AI).collect()}
     assert found == {("name", "kind", 0), ("kind", "name", 0), ("n", "name", 0), ("n", "kind", 0)}
     assert column_dependencies(table.limit(0)).collect() == []
+
+
+def test_sets_counted_one_at_a_time_leave_no_shuffle_files(spark, shuffle_files_left, monkeypatch):
+    table = spark.createDataFrame([(k % 6, k % 3, k % 2) for k in range(60)], "a int, b int, c int")
+    whole = column_dependencies(table, share=0).collect()
+    monkeypatch.setattr(consistency, "ROWS_AT_ONCE", 1)
+    assert column_dependencies(table, share=0).collect() == whole and len(whole) == 3
+    assert not shuffle_files_left()
