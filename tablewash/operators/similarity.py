@@ -99,13 +99,14 @@ def _near_pairs_by_keys(distinct_rows: DataFrame, cols: list[str], keys: list[Co
                         F.element_at(other, F.col("l._i") + 1).alias("other_value"))
 
 
-def spread(exploded: DataFrame) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Has joins with this table shuffle it.
 
-    Spark judges an exploded table by its size before the explosion, and would
-    send one that seems small whole through the driver to every task.
+    Spark judges an exploded table by its size before the explosion, and a
+    written one by its compressed files.  It would send one that seems small
+    whole through the driver to every task, where it takes many times that size.
     """
-    return exploded.hint("merge")
+    return table.hint("merge")
 
 
 def deletion_variants(name: Column) -> Column:

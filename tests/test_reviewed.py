@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from tablewash.jobs import batches
+from tablewash.plans import reviewed
 from tablewash.plans.reviewed import company_root, match_reviewed
+from tablewash.sources.workspace import materialize
 
 
 def test_quality_on_companies_left_out_of_training(spark, data_root):
@@ -41,3 +43,17 @@ def test_company_roots(spark):
     rows = spark.createDataFrame([(n,) for n in names], "name string").select(company_root(F.col("name")).alias("root"))
     assert [r.root for r in rows.collect()] == ["acmelabs", "acmelabs", "acmelabs", "globalco", None, ""]
 
+
+
+def test_no_table_of_reports_is_sent_whole_to_every_task(spark, sf_small, monkeypatch):
+    written = {}
+
+    def note_plan(df, label):
+        written[label] = df._jdf.queryExecution().sparkPlan().toString()
+        return materialize(df, label)
+
+    monkeypatch.setattr(reviewed, "materialize", note_plan)
+    events, quality = match_reviewed(*(spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("outlet_reports", "report_reviews")))
+    written |= {"result": events._jdf.queryExecution().sparkPlan().toString(), "quality": quality._jdf.queryExecution().sparkPlan().toString()}
+    assert "SortMergeJoin" in written["event_links"]
+    assert [label for label, plan in written.items() if "BroadcastHashJoin" in plan] == []
