@@ -4,12 +4,16 @@ A space followed by a character other than white space always starts a new
 pre-token, so a text's ids are the ids of its parts between such spaces, put
 together.  The parts of natural text repeat, and a worker keeps the ids of
 those it has met, up to ``KEPT_PIECES``.
+
+New parts are encoded together as one text where the tokenizer works on bytes:
+the lengths of its tokens then tell where each part ends.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 
@@ -47,12 +51,27 @@ class _Growing:
         self.size += len(more)
 
 
+def _token_bytes(tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None if the tokenizer doesn't work on bytes."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    if not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.normalizer is not None:
+        return None
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    sizes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+    for token, number in vocabulary.items():
+        # Tokens have one character for each byte, but added ones stand as they are written.
+        sizes[number] = len(token.encode()) if number in added else len(token)
+    return sizes
+
+
 class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.token_bytes = _token_bytes(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -74,13 +93,36 @@ class PieceEncoder:
         new, self.numbers.new = self.numbers.new, []
         if not new:
             return
-        found = self.tokenizer.encode_batch_fast(
-            [" " + key if isinstance(key, str) else key[0] for key in new], add_special_tokens=False)
-        ids = [one.ids for one in found]
+        first = np.fromiter((isinstance(key, tuple) for key in new), dtype=bool, count=len(new))
+        ids, sizes = self._encode_joined([" " + key for key in new if isinstance(key, str)])
+        others, other_sizes = self._encode_each([key[0] for key in new if isinstance(key, tuple)])
+        place = np.concatenate([np.repeat(np.flatnonzero(~first), sizes), np.repeat(np.flatnonzero(first), other_sizes)])
+        every = np.zeros(len(new), dtype=np.int64)
+        every[~first], every[first] = sizes, other_sizes
+        self.ends.append(self.ids.size + np.cumsum(every))
+        self.ids.append(np.concatenate([ids, others])[np.argsort(place, kind="stable")])
+
+    def _encode_each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The parts' ids one after another, and how many each part has."""
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for part in ids for i in part), dtype=np.uint32, count=int(sizes.sum()))
-        self.ends.append(self.ids.size + np.cumsum(sizes))
-        self.ids.append(flat)
+        return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum())), sizes
+
+    def _encode_joined(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts that start with a space and another character, encoded as one text if possible."""
+        if self.token_bytes is None or not parts:
+            return self._encode_each(parts)
+        text = "".join(parts)
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        bounds = characters[np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))]
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        reached = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(reached, bounds)
+        # A token that takes in the space after it, say, leaves no bound between two parts.
+        if last[-1] != len(ids) - 1 or (reached[last] != bounds).any():
+            return self._encode_each(parts)
+        return ids, np.diff(last + 1, prepend=0)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and the n + 1 bounds of the texts; a null is an empty text."""
